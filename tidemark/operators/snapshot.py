@@ -77,13 +77,9 @@ def apply_batch(snapshot: DataFrame | None, batch: DataFrame, run_ts, key: str =
     return history.unionByName(kept_open.select(*SNAPSHOT_COLUMNS)).unionByName(changes)
 
 
-def rebuild(batches: DataFrame, runs: DataFrame, key: str = "product_id") -> DataFrame:
-    """The snapshot after every run in ``runs`` (``extract_date, run_ts``, one
-    row per run date), from their snapshot batches at once.
-
-    ``runs`` has one row per run date, so it is broadcast; the batches are
-    shuffled once on the key and every window below reuses that partitioning.
-    """
+def _opening_rows(batches: DataFrame, runs: DataFrame, key: str) -> DataFrame:
+    """Batch rows that open a version, with ``valid_from``, ``valid_to`` and
+    their presence-run bookkeeping (see :func:`rebuild`)."""
     order = Window.orderBy("extract_date")
     numbered = runs.select("extract_date", "run_ts", (F.row_number().over(order) - 1).alias("idx"))
     numbered = numbered.withColumn("next_run_ts", F.lead("run_ts").over(order)).drop("run_ts")
@@ -93,16 +89,33 @@ def rebuild(batches: DataFrame, runs: DataFrame, key: str = "product_id") -> Dat
     rows = (rows.withColumn("prev_idx", F.lag("idx").over(by_key))
                 .withColumn("prev_close", F.lag("next_run_ts").over(by_key)))
     starts_run = F.col("prev_idx").isNull() | (F.col("idx") - F.col("prev_idx") > 1)
-    rows = rows.withColumn("run_no", F.sum(starts_run.cast("int")).over(by_key))
+    rows = rows.withColumn("run_first", starts_run).withColumn(
+        "run_no", F.sum(starts_run.cast("int")).over(by_key))
 
     in_run = Window.partitionBy(key, "run_no").orderBy("idx")
-    rows = (rows.withColumn("run_first", starts_run)
-                .withColumn("prev_max", F.max("updated_at").over(in_run.rowsBetween(Window.unboundedPreceding, -1)))
+    rows = (rows.withColumn("prev_max", F.max("updated_at").over(in_run.rowsBetween(Window.unboundedPreceding, -1)))
                 .withColumn("run_close", F.last("next_run_ts").over(
                     in_run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))))
     opens = rows.filter(F.col("run_first") | (F.col("updated_at") > F.col("prev_max")))
-    start = F.when(F.col("run_first") & F.col("prev_idx").isNotNull(),
-                   F.greatest(F.col("updated_at"), F.col("prev_close"))).otherwise(F.col("updated_at"))
-    opens = opens.withColumn("valid_from", start)
-    end = F.coalesce(F.lead("valid_from").over(in_run), F.col("run_close"))
-    return _select(opens.withColumn("valid_to", end), F.col("valid_from"), F.col("valid_to"), key)
+    returned = F.col("run_first") & F.col("prev_idx").isNotNull()
+    start = F.when(returned, F.greatest(F.col("updated_at"), F.col("prev_close"))).otherwise(F.col("updated_at"))
+    opens = opens.withColumn("valid_from", start).withColumn("returned", returned)
+    return opens.withColumn("valid_to", F.coalesce(F.lead("valid_from").over(in_run), F.col("run_close")))
+
+
+def rebuild(batches: DataFrame, runs: DataFrame, key: str = "product_id") -> DataFrame:
+    """The snapshot after every run in ``runs`` (``extract_date, run_ts``, one
+    row per run date), from their snapshot batches at once.
+
+    ``runs`` has one row per run date, so it is broadcast; the batches are
+    shuffled once on the key and every window reuses that partitioning.
+    """
+    return _select(_opening_rows(batches, runs, key), F.col("valid_from"), F.col("valid_to"), key)
+
+
+def returns(batches: DataFrame, runs: DataFrame, key: str = "product_id") -> DataFrame:
+    """Versions closed because their key was absent from a run and followed by
+    a later version: ``key, left_at`` (the closing run's ``run_ts``) and
+    ``returned_at`` (the next version's ``valid_from``)."""
+    opens = _opening_rows(batches, runs, key).filter(F.col("returned"))
+    return opens.select(key, F.col("prev_close").alias("left_at"), F.col("valid_from").alias("returned_at"))

@@ -16,14 +16,20 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import null_if_token
 
+# The parser runs in Python tasks; ship its code with the task so executors
+# need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # The 16 columns of a raw extract, in the raw table's order, with their types.
 RAW_SCHEMA = (
     ("index", "bigint"),
@@ -191,3 +197,9 @@ def read_csv_folder(spark: SparkSession, path: str, extract_date: str | None = N
         (F.lit(extract_date).cast("date") if extract_date else F.lit(None).cast("date")).alias("extract_date"),
         F.col("value").alias("content"),
     )
+
+
+def accepted_files(parsed: DataFrame) -> DataFrame:
+    """Parsed files whose header has every raw column."""
+    header = F.col("header")
+    return parsed.filter(F.forall(_raw_names(), lambda c: F.array_contains(header, c)))
