@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import assertions, gate
 from tidemark.operators.profile import profile
+from tidemark.plans import catalog_sql as sql
 from tidemark.plans.context import Catalog
 from tidemark.sources.csv_extract import RAW_COLUMNS
 from tidemark.sources.tables import copy_tables, new_folder, read_copy_set
@@ -119,3 +120,81 @@ def restore(spark: SparkSession, folder: str, dest: str | None = None) -> DataFr
     copy_tables(spark, history_tables(cat), f"{root}/backups", name)
     backup = read_copy_set(spark, f"{root}/backups", name)
     return copy_tables(spark, backup, f"{root}/restored", name)
+
+
+# ---------------------------------------------------------------- reference SQL
+# What each job above returns, stated in DuckDB SQL over the stored tables.
+
+RAW_NOT_NULL_SQL = "WITH " + sql.LATEST_BATCHES_SQL + """
+SELECT extract_date, index, product_id, 'product_id' AS column_name FROM latest WHERE product_id IS NULL
+UNION ALL
+SELECT extract_date, index, product_id, 'price' FROM latest WHERE price IS NULL"""
+
+STAGING_UNIQUE_SQL = "WITH " + sql.STAGING_SQL + """
+SELECT extract_date, product_id, count(*) AS n_rows FROM staged
+WHERE product_id IS NOT NULL GROUP BY ALL HAVING count(*) > 1"""
+
+DIMENSION_CURRENCIES_SQL = "WITH RECURSIVE " + sql.dimension_sql() + """
+SELECT currency, count(*) AS n_rows FROM dimension
+WHERE currency IS NOT NULL AND currency NOT IN ('USD', 'EUR', 'GBP', 'CAD') GROUP BY currency"""
+
+DIMENSION_PRICE_RANGE_SQL = "WITH RECURSIVE " + sql.dimension_sql() + """
+SELECT surrogate_key, product_id, price FROM dimension WHERE price IS NOT NULL AND NOT price > 0"""
+
+DIMENSION_SINGLE_CURRENT_SQL = "WITH RECURSIVE " + sql.dimension_sql() + """
+SELECT product_id, count(*) AS current_count FROM dimension WHERE is_current
+GROUP BY product_id HAVING count(*) > 1"""
+
+_OVERLAPS = """,
+ranged AS (SELECT product_id, valid_from, coalesce(valid_to, TIMESTAMP '9999-12-31 00:00:00') AS valid_to
+           FROM dimension),
+overlap_pairs AS (
+  SELECT a.product_id, a.valid_from AS range1_start, a.valid_to AS range1_end,
+         b.valid_from AS range2_start, b.valid_to AS range2_end
+  FROM ranged a JOIN ranged b
+    ON a.product_id = b.product_id AND a.valid_from < b.valid_from AND b.valid_from < a.valid_to
+)"""
+
+DIMENSION_OVERLAPS_SQL = "WITH RECURSIVE " + sql.dimension_sql() + _OVERLAPS + " SELECT * FROM overlap_pairs"
+
+DIMENSION_GATE_SQL = "WITH RECURSIVE " + sql.dimension_sql() + """,
+c AS (
+  SELECT count(*) AS row_count, count(*) FILTER (WHERE is_current) AS current_count,
+         count(*) FILTER (WHERE NOT is_current) AS history_count,
+         count(*) FILTER (WHERE price IS NULL OR price <= 0) AS positive_price,
+         count(*) FILTER (WHERE product_id IS NULL OR title IS NULL OR price IS NULL OR valid_from IS NULL)
+           AS required_fields,
+         (SELECT count(*) FROM (SELECT product_id FROM dimension WHERE is_current
+                                GROUP BY product_id HAVING count(*) > 1)) AS duplicate_current,
+         count(*) FILTER (WHERE NOT is_current AND valid_to IS NULL) AS closed_has_end,
+         max(valid_from) AS freshness
+  FROM dimension
+)
+SELECT 'row_count' AS check_name, row_count AS observed, NULL::TIMESTAMP AS observed_at,
+       CASE WHEN row_count = 0 THEN 'error' WHEN row_count < 100 THEN 'warning' ELSE 'pass' END AS status FROM c
+UNION ALL SELECT 'current_count', current_count, NULL, CASE WHEN current_count = 0 THEN 'error' ELSE 'pass' END FROM c
+UNION ALL SELECT 'history_count', history_count, NULL, 'pass' FROM c
+UNION ALL SELECT 'positive_price', positive_price, NULL, CASE WHEN positive_price > 0 THEN 'error' ELSE 'pass' END FROM c
+UNION ALL SELECT 'required_fields', required_fields, NULL, CASE WHEN required_fields > 0 THEN 'error' ELSE 'pass' END FROM c
+UNION ALL SELECT 'duplicate_current', duplicate_current, NULL, CASE WHEN duplicate_current > 0 THEN 'error' ELSE 'pass' END FROM c
+UNION ALL SELECT 'closed_has_end', closed_has_end, NULL, CASE WHEN closed_has_end > 0 THEN 'error' ELSE 'pass' END FROM c
+UNION ALL SELECT 'freshness', NULL, freshness, 'pass' FROM c"""
+
+_PROFILE_COLUMNS = ("index", "url", "title", "images", "description", "product_id", "sku", "gtin13", "brand",
+                    "price", "currency", "availability", "uniq_id", "scraped_at", "created_at", "updated_at")
+
+
+def _null_test(c: str) -> str:
+    return f"({c} IS NULL OR isnan({c}))" if c in ("sku", "gtin13", "price") else f"{c} IS NULL"
+
+
+EXTRACT_PROFILE_SQL = "WITH " + sql.LATEST_BATCHES_SQL + """,
+per AS (
+  SELECT extract_date, count(*) AS row_count,
+         count(*) - count(DISTINCT product_id) - max(CASE WHEN product_id IS NULL THEN 1 ELSE 0 END) AS duplicate_ids,
+""" + ",\n".join(f"         count(*) FILTER (WHERE {_null_test(c)}) AS n_{c}" for c in _PROFILE_COLUMNS) + """
+  FROM latest GROUP BY extract_date
+)
+""" + "\nUNION ALL\n".join(
+    f"SELECT extract_date, '{c}' AS column_name, row_count, n_{c} AS null_count, duplicate_ids FROM per"
+    for c in _PROFILE_COLUMNS)
