@@ -42,6 +42,7 @@ PAIRS = {
     "histories_diff": (h.histories_diff, h.HISTORIES_DIFF_SQL),
     "brand_spellings": (h.brand_spellings, h.BRAND_SPELLINGS_SQL),
     "product_lifecycle": (h.product_lifecycle, h.PRODUCT_LIFECYCLE_SQL),
+    "relisted_groups": (h.relisted_groups, h.RELISTED_GROUPS_SQL),
     "consecutive_price_changes": (h.consecutive_price_changes, h.CONSECUTIVE_PRICE_CHANGES_SQL),
     "silent_edits": (h.silent_edits, h.SILENT_EDITS_SQL),
     "sampled_products": (h.sampled_products, h.SAMPLED_PRODUCTS_SQL),

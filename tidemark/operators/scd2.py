@@ -21,8 +21,9 @@ is open. Rules:
 Two ways to compute it, with equal results:
 
 * :func:`apply_batch` is one daily run: it merges one batch into the stored
-  dimension (one join against the current versions only, then an upsert by
-  surrogate key). The daily job writes each run's result as a new table.
+  dimension with one full outer join against the current versions only (the
+  closed history passes through). The daily job writes each run's result as a
+  new table.
 * :func:`rebuild` replays many batches at once: one shuffle on the product key,
   then each product's dated rows are folded in date order with Spark's
   ``aggregate`` higher-order function. Its work per product is bounded by the
@@ -160,18 +161,61 @@ def upsert(target: DataFrame, updates: DataFrame, key: str | list[str]) -> DataF
 
 def apply_batch(target: DataFrame | None, batch: DataFrame, spec: HistorySpec = PRODUCT_SPEC) -> DataFrame:
     """One daily run of the dimension: the initial load when there is no target
-    yet, otherwise the changeset merged by surrogate key.
-
-    Only current versions can be rewritten, so the closed history is passed
-    through without a join, and the upsert touches the current versions alone.
+    yet, otherwise the batch merged into the current versions.
+
+    One full outer join of the batch with the current versions on the key (a
+    single shuffle); each joined row emits the rows it leaves in the table
+    through ``inline``: the current version unchanged, or closed plus the new
+    version for an accepted UPDATE, or the new version for an accepted INSERT.
+    The closed history is passed through untouched. The result equals
+    :func:`changeset` merged into the target by surrogate key.
     """
     if target is None:
         return initial_load(batch, spec)
-    current = current_rows(target)
     history = target.filter(~F.col("is_current"))
-    changes = changeset(classify_changes(batch, current, spec), spec)
-    merged = upsert(current, changes, "surrogate_key")
-    return history.unionByName(merged, allowMissingColumns=True)
+    current = current_rows(target)
+    cols = current.columns
+    types = dict(current.dtypes)
+    cur = current.select(F.col(spec.key).alias("__key"), F.struct(*cols).alias("current"))
+    b = batch.select(*[F.col(c).alias(f"__b_{c}") for c in batch.columns])
+    joined = b.join(cur, b[f"__b_{spec.key}"] == cur["__key"], "full_outer")
+
+    in_batch = F.col(f"__b_{spec.key}").isNotNull()
+    has_current = F.col("current").isNotNull()
+    new = {c: F.col(f"__b_{c}") for c in spec.tracked}
+    old = {c: F.col("current")[c] for c in spec.tracked}
+    updated = F.col(f"__b_{spec.updated}")
+    change = (F.when(~has_current, F.lit(INSERT))
+               .when(any_differs(new, old, spec), F.lit(UPDATE))
+               .otherwise(F.lit(NO_CHANGE)))
+    refused = updated.isNull() | ((change == UPDATE) & (updated <= F.col("current")["valid_from"]))
+    accepted = in_batch & (change != NO_CHANGE) & ~refused
+
+    def field(c: str, value):
+        return value.cast(types[c]).alias(c)
+
+    batch_cols = set(batch.columns)
+    opened = F.struct(*[
+        field(c, surrogate_key(F.col(f"__b_{spec.key}"), updated)) if c == "surrogate_key"
+        else field(c, updated) if c == "valid_from"
+        else field(c, F.lit(None)) if c == "valid_to"
+        else field(c, F.lit(True)) if c == "is_current"
+        else field(c, F.col(f"__b_{c}")) if c in batch_cols
+        else field(c, F.lit(None))
+        for c in cols])
+    closed = F.struct(*[
+        field(c, updated) if c == "valid_to"
+        else field(c, F.lit(False)) if c == "is_current"
+        else field(c, F.col("current")[c])
+        for c in cols])
+    kept = F.struct(*[field(c, F.col("current")[c]) for c in cols])
+    emitted = F.array(
+        F.when(has_current & ~accepted, kept),
+        F.when(has_current & accepted, closed),
+        F.when(accepted, opened),
+    )
+    merged = joined.select(F.inline(F.filter(emitted, lambda r: r.isNotNull())))
+    return history.unionByName(merged)
 
 
 # ---------------------------------------------------------------- rebuild

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators import asof, changes, cleaning, reports, scd2, snapshot
+from tidemark.operators import asof, changes, cleaning, linkage, reports, scd2, snapshot
 from tidemark.operators.scd2 import DIMENSION_COLUMNS
 from tidemark.plans import catalog_sql as sql
 from tidemark.plans.context import Catalog
@@ -291,6 +291,14 @@ def bulk_edit(spark: SparkSession, folder: str, n: int = 20, seed: int = 42,
     return changes.bulk_update(batch, picked, "product_id", updated_at, seed)
 
 
+def relisted_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Product ids that are the same article relisted: connected through a
+    shared GTIN or unique id across all staging rows, in groups of two or more."""
+    cat = Catalog(spark, folder)
+    return linkage.linked_groups(cat.staged(), "product_id", ["gtin13", "uniq_id"],
+                                 new_folder(spark, "relisted-groups"))
+
+
 def raw_columns(df: DataFrame) -> DataFrame:
     return df.select(*RAW_TABLE_COLUMNS)
 
@@ -556,3 +564,13 @@ SELECT b.extract_date, b.product_id, b.uniq_id, b.sku, b.gtin13,
        b.currency, b.availability, b.created_at,
        CASE WHEN e.h IS NULL THEN b.updated_at ELSE TIMESTAMP '2025-03-21 00:00:00' END AS updated_at, b.loaded_at
 FROM batch b LEFT JOIN edits e USING (product_id)"""
+
+RELISTED_GROUPS_SQL = "WITH RECURSIVE " + sql.STAGING_SQL + """,
+edges AS (
+  SELECT DISTINCT product_id AS k, 'g:' || CAST(gtin13 AS VARCHAR) AS c FROM staged WHERE gtin13 IS NOT NULL
+  UNION SELECT DISTINCT product_id, 'u:' || uniq_id FROM staged WHERE uniq_id IS NOT NULL
+),
+pairs AS (SELECT DISTINCT a.k AS a, b.k AS b FROM edges a JOIN edges b USING (c)),
+reach(a, b) AS (SELECT a, b FROM pairs UNION SELECT r.a, p.b FROM reach r JOIN pairs p ON r.b = p.a)
+SELECT a AS product_id, min(b) AS group_id, count(DISTINCT b) AS group_size
+FROM reach GROUP BY a HAVING count(DISTINCT b) >= 2"""
