@@ -53,28 +53,58 @@ def close_absent(open_versions: DataFrame, batch: DataFrame, run_ts, key: str =
 
 
 def apply_batch(snapshot: DataFrame | None, batch: DataFrame, run_ts, key: str = "product_id") -> DataFrame:
-    """One daily run of the snapshot. ``batch`` is a :func:`snapshot_batch`."""
+    """One daily run of the snapshot. ``batch`` is a :func:`snapshot_batch`.
+
+    One full outer join of the batch with the open versions on the key; each
+    joined row emits what it leaves in the table through ``inline``: the open
+    version kept, or closed (newer ``updated_at`` or absent) with a new version
+    when the batch row opens one. Only keys that arrive without an open version
+    look up their last ``valid_to``, by a semi-join of the closed history with
+    those keys, so the closed history is not aggregated as a whole; it is
+    otherwise passed through untouched.
+    """
     batch = batch.select(*VALUE_COLUMNS)
     if snapshot is None:
         return _select(batch, F.col("updated_at"), F.lit(None))
     open_versions = snapshot.filter(F.col("valid_to").isNull())
     history = snapshot.filter(F.col("valid_to").isNotNull())
-    last_end = history.groupBy(key).agg(F.max("valid_to").alias("last_valid_to"))
+    types = dict(snapshot.dtypes)
+    arriving = batch.select(key).join(open_versions.select(key), key, "left_anti")
+    last_end = (history.join(arriving, key, "left_semi").groupBy(key)
+                .agg(F.max("valid_to").alias("__last_valid_to")))
     cur = open_versions.select(F.col(key).alias("__key"), F.struct(*SNAPSHOT_COLUMNS).alias("open"))
-    joined = (batch.join(cur, batch[key] == cur["__key"], "left").drop("__key")
-                   .join(last_end, key, "left"))
+    b = batch.select(*[F.col(c).alias(f"__b_{c}") for c in VALUE_COLUMNS])
+    joined = (b.join(cur, b[f"__b_{key}"] == cur["__key"], "full_outer")
+               .join(last_end, F.col(f"__b_{key}") == last_end[key], "left"))
+    in_batch = F.col(f"__b_{key}").isNotNull()
     has_open = F.col("open").isNotNull()
-    newer = has_open & (F.col("updated_at") > F.col("open")["updated_at"])
-    start = F.when(has_open | F.col("last_valid_to").isNull(), F.col("updated_at")).otherwise(
-        F.greatest(F.col("updated_at"), F.col("last_valid_to")))
-    opening = joined.filter(~has_open | newer)
-    opened = _select(opening, start, F.lit(None))
-    closed_newer = opening.filter(has_open).select(
-        *[(F.col("updated_at") if c == "valid_to" else F.col("open")[c]).alias(c) for c in SNAPSHOT_COLUMNS])
-    closed_gone = close_absent(open_versions, batch, run_ts, key)
-    changes = closed_newer.unionByName(closed_gone).unionByName(opened)
-    kept_open = open_versions.join(changes.select("scd_id"), "scd_id", "left_anti")
-    return history.unionByName(kept_open.select(*SNAPSHOT_COLUMNS)).unionByName(changes)
+    updated = F.col(f"__b_updated_at")
+    newer = has_open & in_batch & (updated > F.col("open")["updated_at"])
+    opens = in_batch & (~has_open | newer)
+    start = F.when(has_open | F.col("__last_valid_to").isNull(), updated).otherwise(
+        F.greatest(updated, F.col("__last_valid_to")))
+    close_at = F.when(newer, updated).otherwise(F.lit(run_ts).cast("timestamp_ntz"))
+
+    def field(c: str, value):
+        return value.cast(types[c]).alias(c)
+
+    opened = F.struct(*[
+        field(c, surrogate_key(F.col(f"__b_{key}"), start)) if c == "scd_id"
+        else field(c, start) if c == "valid_from"
+        else field(c, F.lit(None)) if c == "valid_to"
+        else field(c, F.col(f"__b_{c}"))
+        for c in SNAPSHOT_COLUMNS])
+    closed = F.struct(*[field(c, close_at) if c == "valid_to" else field(c, F.col("open")[c])
+                        for c in SNAPSHOT_COLUMNS])
+    kept = F.struct(*[field(c, F.col("open")[c]) for c in SNAPSHOT_COLUMNS])
+    closes = has_open & (newer | ~in_batch)
+    emitted = F.array(
+        F.when(has_open & ~closes, kept),
+        F.when(closes, closed),
+        F.when(opens, opened),
+    )
+    merged = joined.select(F.inline(F.filter(emitted, lambda r: r.isNotNull())))
+    return history.select(*SNAPSHOT_COLUMNS).unionByName(merged)
 
 
 def _opening_rows(batches: DataFrame, runs: DataFrame, key: str) -> DataFrame:

@@ -10,17 +10,33 @@ applied twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidemark.operators import scd2, snapshot
 from tidemark.plans.context import Catalog
 from tidemark.sources.tables import StepLog, write_version
 
 
+def _staged_batches(catalog: Catalog, root: str, until=None) -> DataFrame:
+    """All guarded batches of the replay, computed in one job and written
+    partitioned by date (recorded, so a restart reuses them); each run then
+    reads its own date's partition only."""
+    log = StepLog(catalog.spark, root)
+    key = str(until or catalog.last_date)
+    done = log.get(key, "guarded_batches")
+    if not done:
+        path = write_version(catalog.guarded(until=until), f"{root}/guarded", partition_by=["extract_date"])
+        log.put(key, "guarded_batches", {"path": path})
+        done = log.get(key, "guarded_batches")
+    return catalog.spark.read.parquet(done["path"])
+
+
 def _replay(catalog: Catalog, root: str, step: str, apply, until=None, start_path: str | None = None,
             dates=None) -> str | None:
     spark = catalog.spark
     log = StepLog(spark, root)
     path = start_path
+    batches = None
     for date, run_ts in catalog.runs:
         if until is not None and date > until:
             break
@@ -31,18 +47,21 @@ def _replay(catalog: Catalog, root: str, step: str, apply, until=None, start_pat
             path = done["path"]
             continue
         previous = spark.read.parquet(path) if path else None
-        result = apply(previous, catalog, date, run_ts)
+        if batches is None:
+            batches = _staged_batches(catalog, root, until)
+        batch = batches.filter(F.col("extract_date") == F.lit(date))
+        result = apply(previous, batch, run_ts)
         path = write_version(result, f"{root}/{step}")
         log.put(str(date), step, {"path": path})
     return path
 
 
-def _dimension_step(previous, catalog: Catalog, date, run_ts) -> DataFrame:
-    return scd2.apply_batch(previous, catalog.guarded(date=date))
+def _dimension_step(previous, batch: DataFrame, run_ts) -> DataFrame:
+    return scd2.apply_batch(previous, batch)
 
 
-def _snapshot_step(previous, catalog: Catalog, date, run_ts) -> DataFrame:
-    return snapshot.apply_batch(previous, snapshot.snapshot_batch(catalog.guarded(date=date)), run_ts)
+def _snapshot_step(previous, batch: DataFrame, run_ts) -> DataFrame:
+    return snapshot.apply_batch(previous, snapshot.snapshot_batch(batch), run_ts)
 
 
 def replay_dimension(catalog: Catalog, root: str, until=None) -> DataFrame:
