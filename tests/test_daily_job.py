@@ -20,7 +20,8 @@ def tables_of(job: DailyJob) -> dict:
     spark, out = job.spark, {}
     for d in job.dates():
         for step in ("load", "transform", "test", "snapshot", "validate"):
-            out[(str(d), step)] = spark.read.parquet(job._path(d, step))
+            df = spark.read.parquet(job._path(d, step))
+            out[(str(d), step)] = df.select(*sorted(df.columns))
     return out
 
 

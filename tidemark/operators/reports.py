@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from tidemark.functions.money import pct_change
 from tidemark.operators.scd2 import HistorySpec, differs
 
-END_OF_DAY = "23:59:59.999999"
-
-
 def price_history(dim: DataFrame, key: str = "product_id") -> DataFrame:
     """Each version's price with the previous version's price and the percent
     change (rounded half up to one decimal; NULL for the first version or a

@@ -70,7 +70,13 @@ def apply_batch(snapshot: DataFrame | None, batch: DataFrame, run_ts, key: str =
     history = snapshot.filter(F.col("valid_to").isNotNull())
     types = dict(snapshot.dtypes)
     arriving = batch.select(key).join(open_versions.select(key), key, "left_anti")
-    last_end = (history.join(arriving, key, "left_semi").groupBy(key)
+    # A version closed by a newer updated_at has a successor opened at that
+    # same instant (valid_from = updated_at = its valid_to); the others were
+    # closed by absence, at increasing run times, so the last one ends last.
+    past = history.join(arriving, key, "left_semi")
+    successors = past.filter(F.col("valid_from") == F.col("updated_at")).select(
+        key, F.col("valid_from").alias("valid_to"))
+    last_end = (past.join(successors, [key, "valid_to"], "left_anti").groupBy(key)
                 .agg(F.max("valid_to").alias("__last_valid_to")))
     cur = open_versions.select(F.col(key).alias("__key"), F.struct(*SNAPSHOT_COLUMNS).alias("open"))
     b = batch.select(*[F.col(c).alias(f"__b_{c}") for c in VALUE_COLUMNS])

@@ -31,9 +31,18 @@ def _staged_batches(catalog: Catalog, root: str, until=None) -> DataFrame:
     return catalog.spark.read.parquet(done["path"])
 
 
+def read_dimension(spark, path: str) -> DataFrame:
+    """A dimension table written partitioned by ``is_current`` (the partition
+    value reads back as text, so it is cast back to boolean; filters on it
+    still prune partitions)."""
+    df = spark.read.parquet(path)
+    return df.withColumn("is_current", F.col("is_current").cast("boolean")).select(*scd2.DIMENSION_COLUMNS)
+
+
 def _replay(catalog: Catalog, root: str, step: str, apply, until=None, start_path: str | None = None,
-            dates=None) -> str | None:
+            dates=None, partition_by: list[str] | None = None, reader=None) -> str | None:
     spark = catalog.spark
+    reader = reader or (lambda s, p: s.read.parquet(p))
     log = StepLog(spark, root)
     path = start_path
     batches = None
@@ -46,12 +55,12 @@ def _replay(catalog: Catalog, root: str, step: str, apply, until=None, start_pat
         if done:
             path = done["path"]
             continue
-        previous = spark.read.parquet(path) if path else None
+        previous = reader(spark, path) if path else None
         if batches is None:
             batches = _staged_batches(catalog, root, until)
         batch = batches.filter(F.col("extract_date") == F.lit(date))
         result = apply(previous, batch, run_ts)
-        path = write_version(result, f"{root}/{step}")
+        path = write_version(result, f"{root}/{step}", partition_by=partition_by)
         log.put(str(date), step, {"path": path})
     return path
 
@@ -66,9 +75,11 @@ def _snapshot_step(previous, batch: DataFrame, run_ts) -> DataFrame:
 
 def replay_dimension(catalog: Catalog, root: str, until=None) -> DataFrame:
     """Apply every date's batch to the dimension in date order; return the
-    last run's table."""
-    path = _replay(catalog, root, "dimension", _dimension_step, until)
-    return catalog.spark.read.parquet(path)
+    last run's table. Each run's table is partitioned by ``is_current``, so the
+    next run reads only the current versions for its join."""
+    path = _replay(catalog, root, "dimension", _dimension_step, until, partition_by=["is_current"],
+                   reader=read_dimension)
+    return read_dimension(catalog.spark, path)
 
 
 def replay_snapshot(catalog: Catalog, root: str, until=None) -> DataFrame:

@@ -15,7 +15,6 @@ from tidemark.operators.scd2 import DIMENSION_COLUMNS
 from tidemark.plans import catalog_sql as sql
 from tidemark.plans.context import Catalog
 from tidemark.plans.daily import replay_dimension, replay_snapshot
-from tidemark.sources.catalog import RAW_TABLE_COLUMNS
 from tidemark.sources.tables import new_folder
 
 
@@ -299,10 +298,6 @@ def relisted_groups(spark: SparkSession, folder: str) -> DataFrame:
                                  new_folder(spark, "relisted-groups"))
 
 
-def raw_columns(df: DataFrame) -> DataFrame:
-    return df.select(*RAW_TABLE_COLUMNS)
-
-
 # ---------------------------------------------------------------- reference SQL
 # What each job above returns, stated in DuckDB SQL over the stored tables.
 

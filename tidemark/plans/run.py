@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import assertions, cleaning, gate, scd2, snapshot
 from tidemark.plans.context import Catalog
+from tidemark.plans.daily import read_dimension
 from tidemark.plans.ingest import incoming_dates, ingest_day
 from tidemark.sources.tables import StepLog, copy_tables, new_folder, write_version
 
@@ -53,7 +54,7 @@ class DailyJob:
         cat = self.catalog
         key = str(cat.last_date)
         if not self.log.get(key, "seed"):
-            dim_path = write_version(cat.dimension(), f"{self.root}/dimension")
+            dim_path = write_version(cat.dimension(), f"{self.root}/dimension", ["is_current"])
             snap_path = write_version(cat.snapshot(), f"{self.root}/snapshot")
             self.log.put(key, "seed", {"dimension": dim_path, "snapshot": snap_path})
 
@@ -89,13 +90,13 @@ class DailyJob:
         if not log.get(key, "transform"):
             staged_path = write_version(cleaning.clean_products(raw), f"{self.root}/staging/{key}")
             batch = cleaning.guarded_batch(spark.read.parquet(staged_path))
-            dim = scd2.apply_batch(spark.read.parquet(dim_path), batch)
-            log.put(key, "transform", {"path": write_version(dim, f"{self.root}/dimension"),
+            dim = scd2.apply_batch(read_dimension(spark, dim_path), batch)
+            log.put(key, "transform", {"path": write_version(dim, f"{self.root}/dimension", ["is_current"]),
                                        "staging": staged_path})
         finish("transform")
         transform = log.get(key, "transform")
         staged = spark.read.parquet(transform["staging"])
-        dim = spark.read.parquet(transform["path"])
+        dim = read_dimension(spark, transform["path"])
 
         if not log.get(key, "test"):
             tables = {"raw": raw, "staging": staged, "dimension": dim}
@@ -135,7 +136,7 @@ class DailyJob:
         for d in self.dates():
             self.run_day(d, stop_at[1] if stop_at and stop_at[0] == d else None)
         last = self.dates()[-1]
-        return self.spark.read.parquet(self._path(last, "transform")).select(*scd2.DIMENSION_COLUMNS)
+        return read_dimension(self.spark, self._path(last, "transform"))
 
 
 def daily_run(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

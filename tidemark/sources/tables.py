@@ -9,7 +9,6 @@ table either before or after a step.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import time
 import uuid
@@ -60,17 +59,6 @@ def write_version(df: DataFrame, base: str, partition_by: list[str] | None = Non
     return path
 
 
-def checkpoint_table(df: DataFrame, base: str) -> DataFrame:
-    """Write ``df`` and read it back, cutting its lineage.
-
-    Used between steps of a replay so that the plan does not grow with every
-    step, and so that a lost executor only recomputes from the last written
-    table.
-    """
-    path = write_version(df, base)
-    return df.sparkSession.read.parquet(path)
-
-
 @dataclass
 class StepLog:
     """Per-run-date record of completed job steps.
@@ -146,24 +134,3 @@ def read_copy_set(spark: SparkSession, dest: str, set_name: str) -> dict[str, Da
     latest = manifests.agg(F.max("written_at_ns")).first()[0]
     rows = manifests.filter(F.col("written_at_ns") == latest).collect()
     return {r.table_name: spark.read.parquet(r.path) for r in sorted(rows, key=lambda r: r.table_name)}
-
-
-def copy_set_counts(spark: SparkSession, dest: str, set_name: str) -> DataFrame:
-    """``(table_name, n_rows)`` recorded in the latest manifest of a copy set."""
-    manifests = spark.read.json(f"{dest.rstrip('/')}/{set_name}/_manifest/*")
-    latest = manifests.agg(F.max("written_at_ns")).first()[0]
-    return (manifests.filter(F.col("written_at_ns") == latest)
-            .select("table_name", F.col("n_rows").cast("bigint").alias("n_rows")))
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable Parquet table."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
-def count_rows(df: DataFrame) -> int:
-    return df.select(F.count(F.lit(1))).first()[0]
