@@ -155,7 +155,7 @@ def upsert(target: DataFrame, updates: DataFrame, key: str | list[str]) -> DataF
     rows are kept; new keys are inserted. New columns of ``updates`` are added,
     NULL for the kept rows, and no column is dropped."""
     keys = [key] if isinstance(key, str) else list(key)
-    kept = target.join(updates.select(*keys), keys, "left_anti")
+    kept = target.join(updates.select(*keys), keys, "left_anti").select(*target.columns)
     return kept.unionByName(updates, allowMissingColumns=True)
 
 

@@ -151,18 +151,24 @@ def coerce_raw_types(text: DataFrame) -> DataFrame:
     """Type text records into the raw schema by column name.
 
     Ids go through a decimal so '123.0' gives 123 and a fraction truncates
-    toward zero; doubles and timestamps use ANSI casts, so text that cannot be
-    cast fails the job instead of turning NULL. Columns other than the 16 raw
+    toward zero. Text that cannot be typed fails the job (an explicit error,
+    so it never turns NULL silently, whatever the session's ANSI setting). Columns other than the 16 raw
     ones are carried unchanged after them.
     """
+    def checked(name: str, raw: Column, value: Column) -> Column:
+        # fail on text that does not type, whatever the session's ANSI setting
+        bad = raw.isNotNull() & value.isNull()
+        message = F.concat(F.lit(f"cannot type {name}: "), raw)
+        return F.when(bad, F.raise_error(message)).otherwise(value).alias(name)
+
     def typed(name: str, kind: str) -> Column:
         c = F.col(name)
         if kind == "bigint":
-            return c.cast("decimal(38,10)").cast("bigint").alias(name)
+            return checked(name, c, c.try_cast("decimal(38,10)").try_cast("bigint"))
         if kind == "double":
-            return c.cast("double").alias(name)
+            return checked(name, c, c.try_cast("double"))
         if kind == "timestamp_ntz":
-            return F.to_timestamp_ntz(c, F.lit(TIMESTAMP_PATTERN)).alias(name)
+            return checked(name, c, F.to_timestamp_ntz(c, F.lit(TIMESTAMP_PATTERN)))
         return c.alias(name)
 
     others = [c for c in text.columns if c not in RAW_COLUMNS]
