@@ -40,9 +40,9 @@ class DailyJob:
     catalog: Catalog
     root: str
 
-    @property
-    def log(self) -> StepLog:
-        return StepLog(self.spark, self.root)
+    def __post_init__(self):
+        self.log = StepLog(self.spark, self.root)
+        self._dates = None
 
     def _path(self, date, step: str) -> str | None:
         rec = self.log.get(str(date), step)
@@ -72,7 +72,9 @@ class DailyJob:
         return dim, snap
 
     def dates(self) -> list:
-        return incoming_dates(self.catalog.extract_files)
+        if self._dates is None:
+            self._dates = incoming_dates(self.catalog.extract_files)
+        return self._dates
 
     def run_day(self, date, stop_after: str | None = None) -> None:
         spark, log, key = self.spark, self.log, str(date)

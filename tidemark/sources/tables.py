@@ -9,10 +9,11 @@ table either before or after a step.
 
 from __future__ import annotations
 
+import json
 import tempfile
 import time
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -66,37 +67,46 @@ class StepLog:
     Each completed step writes one small JSON record naming the table versions
     it produced. A step whose record exists is complete and is not run again;
     a record is written only after everything it names is fully written.
+    Records found are remembered by this instance (they never change once
+    written), so repeated lookups cost nothing.
     """
 
     spark: SparkSession
     root: str
+    _known: dict = field(default_factory=dict, repr=False)
 
     def _path(self, run_date: str, step: str) -> str:
         return f"{self.root}/_steps/run_date={run_date}/step={step}"
 
     def get(self, run_date: str, step: str) -> dict | None:
+        key = (run_date, step)
+        if key in self._known:
+            return self._known[key]
         try:
-            rows = self.spark.read.json(self._path(run_date, step)).collect()
+            lines = self.spark.read.text(self._path(run_date, step)).collect()
         except AnalysisException:
             return None
-        if not rows:
+        if not lines:
             return None
-        return rows[0].asDict()
+        record = json.loads(lines[0].value)
+        self._known[key] = record
+        return record
 
     def put(self, run_date: str, step: str, info: dict) -> None:
         record = {k: (None if v is None else str(v)) for k, v in info.items()}
         record["step"] = step
         record["run_date"] = run_date
-        schema = ", ".join(f"`{k}` string" for k in record)
-        df = self.spark.createDataFrame([tuple(record.values())], schema)
-        df.coalesce(1).write.mode("overwrite").json(self._path(run_date, step))
+        line = json.dumps(record)
+        df = self.spark.createDataFrame([(line,)], "value string")
+        df.coalesce(1).write.mode("overwrite").text(self._path(run_date, step))
+        self._known[(run_date, step)] = record
 
     def completed(self, run_date: str) -> list[str]:
         try:
-            df = self.spark.read.json(f"{self.root}/_steps/run_date={run_date}")
+            lines = self.spark.read.text(f"{self.root}/_steps/run_date={run_date}/step=*").collect()
         except AnalysisException:
             return []
-        return [r.step for r in df.select("step").distinct().collect()]
+        return sorted({json.loads(r.value)["step"] for r in lines})
 
 
 def copy_tables(spark: SparkSession, tables: dict[str, DataFrame], dest: str, set_name: str) -> DataFrame:
