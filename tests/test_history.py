@@ -98,12 +98,14 @@ def test_changeset_rows_merge_by_surrogate_key(spark):
 
 
 def test_new_column_is_added_null_for_old_rows(spark):
-    first = scd2.initial_load(frame(spark, [staged(1)]))
-    wider = first.withColumn("scrape_source", F.lit("feed")).limit(0)
-    merged = scd2.upsert(first, wider.unionByName(first.withColumn("scrape_source", F.lit("feed"))
-                                                  .filter(F.lit(False))), "surrogate_key")
-    assert "scrape_source" in merged.columns
+    first = scd2.initial_load(frame(spark, [staged(1), staged(1, product_id=2)]))
+    batch = frame(spark, [staged(2, price=Decimal("11"), updated_at=D(2024, 2, 1))])
+    changes = scd2.changeset(scd2.classify_changes(batch, scd2.current_rows(first)))
+    merged = scd2.upsert(first, changes.withColumn("scrape_source", F.lit("feed")), "surrogate_key")
+    assert merged.columns == list(scd2.DIMENSION_COLUMNS) + ["scrape_source"]
     assert merged.schema["scrape_source"].dataType == T.StringType()
+    rows = {(r.product_id, r.is_current): r.scrape_source for r in merged.collect()}
+    assert rows == {(1, False): "feed", (1, True): "feed", (2, True): None}
 
 
 def test_surrogate_key_text(spark):
