@@ -128,6 +128,20 @@ def hourly_table(spark: SparkSession, root: str) -> DataFrame:
     return pe.hourly_counts(partials)
 
 
+def price_drift(latest: DataFrame, current: DataFrame) -> DataFrame:
+    """Products in both the latest event prices and the current catalog whose
+    event price, rounded half up to cents, differs from the catalog price
+    (events without a price are left out): ``product_id, event_price,
+    catalog_price, event_ts, diff``."""
+    event_price = F.col("price").cast("decimal(10,2)")
+    joined = latest.filter(F.col("price").isNotNull()).select(
+        "product_id", event_price.alias("event_price"), "event_ts").join(
+        current.select("product_id", F.col("price").alias("catalog_price")), "product_id")
+    return joined.filter(F.col("event_price") != F.col("catalog_price")).select(
+        "product_id", "event_price", "catalog_price", "event_ts",
+        (F.col("event_price") - F.col("catalog_price")).alias("diff"))
+
+
 # ------------------------------------------------------------- extract files
 
 
