@@ -81,3 +81,17 @@ def test_a_second_backup_of_the_same_date_replaces_the_first(spark):
     copy_tables(spark, {"t": one}, dest, "20250320")
     copy_tables(spark, {"t": two}, dest, "20250320")
     assert same(read_copy_set(spark, dest, "20250320")["t"], two)
+
+
+def test_a_stopped_replay_resumes_to_the_same_tables(spark):
+    from tidemark.plans.daily import replay_dimension, replay_snapshot
+
+    cat = Catalog(spark, data_dir("sf0.001"))
+    root = new_folder(spark, "replay-test")
+    middle = cat.dates[len(cat.dates) // 2]
+    replay_dimension(cat, root, until=middle)
+    replay_snapshot(cat, root, until=middle)
+    resumed_dim = replay_dimension(cat, root)
+    resumed_snap = replay_snapshot(cat, root)
+    assert same(resumed_dim, cat.dimension())
+    assert same(resumed_snap, cat.snapshot())
