@@ -83,7 +83,7 @@ class StepLog:
         if key in self._known:
             return self._known[key]
         try:
-            lines = self.spark.read.text(self._path(run_date, step)).collect()
+            lines = self.spark.read.text(f"{self._path(run_date, step)}/r-*").collect()
         except AnalysisException:
             return None
         if not lines:
@@ -98,12 +98,14 @@ class StepLog:
         record["run_date"] = run_date
         line = json.dumps(record)
         df = self.spark.createDataFrame([(line,)], "value string")
-        df.coalesce(1).write.mode("overwrite").text(self._path(run_date, step))
+        # a new file per record: nothing is ever overwritten, and an
+        # interrupted write leaves no committed file for readers to see
+        df.coalesce(1).write.mode("errorifexists").text(f"{self._path(run_date, step)}/r-{uuid.uuid4().hex[:12]}")
         self._known[(run_date, step)] = record
 
     def completed(self, run_date: str) -> list[str]:
         try:
-            lines = self.spark.read.text(f"{self.root}/_steps/run_date={run_date}/step=*").collect()
+            lines = self.spark.read.text(f"{self.root}/_steps/run_date={run_date}/step=*/r-*").collect()
         except AnalysisException:
             return []
         return sorted({json.loads(r.value)["step"] for r in lines})
