@@ -6,14 +6,17 @@ after one of the next batch. Every job keeps a checkpoint: a stopped job
 started again with the same folders resumes after the last committed batch,
 and the file source's log remembers which files were processed.
 
-Micro-batches are handled in ``foreachBatch`` and write one delta per batch to
-``<root>/<table>/epoch=<id>``. A batch replayed after a failure overwrites its
-own delta, so each batch lands exactly once; the tables are read back as the
-combination of their deltas.
+Micro-batches are handled in ``foreachBatch``. Each attempt at a batch writes
+its deltas to ``<root>/<table>/epoch=<id>/a-<attempt>`` and then a commit
+marker ``<root>/_epochs/epoch=<id>/a-<attempt>``. Readers take, for every
+epoch, the first committed attempt only, so a batch replayed after a failure
+lands exactly once and nothing written is ever removed.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,17 +34,39 @@ def file_stream(spark: SparkSession, landing: str, schema: str) -> DataFrame:
             .option("latestFirst", False).parquet(landing))
 
 
-def _write_delta(df: DataFrame, root: str, table: str, epoch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{root}/{table}/epoch={epoch_id:010d}")
+def _write_delta(df: DataFrame, root: str, table: str, epoch_id: int, attempt: str) -> None:
+    df.write.mode("errorifexists").parquet(f"{root}/{table}/epoch={epoch_id:010d}/a-{attempt}")
 
 
-def read_deltas(spark: SparkSession, root: str, table: str, schema: str) -> DataFrame:
-    """All deltas of a table written by a job (empty when none yet)."""
-    base = f"{root}/{table}"
+def _commit_epoch(spark: SparkSession, root: str, epoch_id: int, attempt: str) -> None:
+    marker = spark.createDataFrame([(f"{epoch_id}:{attempt}",)], "value string")
+    marker.coalesce(1).write.mode("errorifexists").text(f"{root}/_epochs/epoch={epoch_id:010d}/a-{attempt}")
+
+
+def _committed_attempts(spark: SparkSession, root: str) -> dict[int, str]:
+    """Epoch id to its first committed attempt (one entry per micro-batch)."""
     try:
-        return spark.read.schema(schema + ", epoch int").option("basePath", base).parquet(f"{base}/epoch=*")
+        lines = spark.read.text(f"{root}/_epochs/epoch=*/a-*").collect()
     except AnalysisException:
+        return {}
+    chosen: dict[int, str] = {}
+    for line in lines:
+        epoch, attempt = line.value.split(":")
+        if int(epoch) not in chosen or attempt < chosen[int(epoch)]:
+            chosen[int(epoch)] = attempt
+    return chosen
+
+
+def read_deltas(spark: SparkSession, root: str, table: str, schema: str) -> DataFrame:
+    """The committed deltas of a table written by a job, with their ``epoch``
+    (empty when none yet)."""
+    chosen = _committed_attempts(spark, root)
+    paths = [f"{root}/{table}/epoch={e:010d}/a-{a}" for e, a in sorted(chosen.items())]
+    if not paths:
         return spark.createDataFrame([], schema + ", epoch int")
+    rows = spark.read.schema(schema).parquet(*paths)
+    epoch = F.regexp_extract(F.input_file_name(), r"epoch=(\d+)", 1).cast("int")
+    return rows.withColumn("epoch", epoch)
 
 
 def _run(query_builder, root: str, name: str):
@@ -72,19 +97,21 @@ def _use_rocksdb(spark: SparkSession) -> None:
 def _price_batch(root: str, delay_hours: int):
     def handle(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
+        attempt = uuid.uuid4().hex[:12]
         # the event log: this batch's new events, frozen so later steps reuse them
-        _write_delta(batch.select(*pe.EVENT_COLUMNS), root, "log", epoch_id)
-        fresh = spark.read.parquet(f"{root}/log/epoch={epoch_id:010d}")
+        _write_delta(batch.select(*pe.EVENT_COLUMNS), root, "log", epoch_id, attempt)
+        fresh = spark.read.parquet(f"{root}/log/epoch={epoch_id:010d}/a-{attempt}")
         # latest per product: an associative upsert, one delta per batch
-        _write_delta(pe.latest_per_product(fresh), root, "latest", epoch_id)
+        _write_delta(pe.latest_per_product(fresh), root, "latest", epoch_id, attempt)
         # arrival-order lateness, seeded with the greatest event_ts of earlier batches
         marks = read_deltas(spark, root, "marks", "max_event_ts timestamp_ntz")
         prior = marks.filter(F.col("epoch") < epoch_id).agg(F.max("max_event_ts")).first()[0]
         flagged = pe.with_lateness(fresh, delay_hours, prior)
         late = flagged.filter("late").select("event_id", "product_id", "event_ts", "arrival_ts", "max_seen_ts")
-        _write_delta(late, root, "late", epoch_id)
-        _write_delta(pe.hourly_partials(flagged.filter(~F.col("late"))), root, "hourly", epoch_id)
-        _write_delta(fresh.agg(F.max("event_ts").alias("max_event_ts")), root, "marks", epoch_id)
+        _write_delta(late, root, "late", epoch_id, attempt)
+        _write_delta(pe.hourly_partials(flagged.filter(~F.col("late"))), root, "hourly", epoch_id, attempt)
+        _write_delta(fresh.agg(F.max("event_ts").alias("max_event_ts")), root, "marks", epoch_id, attempt)
+        _commit_epoch(spark, root, epoch_id, attempt)
     return handle
 
 
@@ -147,16 +174,18 @@ def price_drift(latest: DataFrame, current: DataFrame) -> DataFrame:
 
 def _file_batch(root: str):
     def handle(batch: DataFrame, epoch_id: int) -> None:
+        attempt = uuid.uuid4().hex[:12]
         parsed = cx.parse_files(batch.select("file_name", "extract_date", "content"))
         parsed = parsed.join(batch.select("file_name", "arrived_at"), "file_name")
         heads = cx.describe_headers(parsed.drop("arrived_at"))
         _write_delta(heads.filter(~F.col("accepted")).select("file_name", "extract_date", "missing_columns"),
-                     root, "rejected_files", epoch_id)
+                     root, "rejected_files", epoch_id, attempt)
         accepted = cx.accepted_files(parsed)
         text = cx.records(accepted.drop("arrived_at")).join(
             accepted.select("file_name", "arrived_at"), "file_name")
         rows = cx.coerce_raw_types(text).withColumn("loaded_at", F.col("arrived_at"))
-        _write_delta(rows.select(*RAW_TABLE_COLUMNS), root, "raw", epoch_id)
+        _write_delta(rows.select(*RAW_TABLE_COLUMNS), root, "raw", epoch_id, attempt)
+        _commit_epoch(batch.sparkSession, root, epoch_id, attempt)
     return handle
 
 
