@@ -125,7 +125,7 @@ def chi_square_quantile(p: float, dimensions: int) -> float:
     return dimensions * (1 - c + NormalDist().inv_cdf(p) * math.sqrt(c)) ** 3
 
 
-def robust_estimates(vectors: DataFrame, folder: str, coverage: float = 0.75, steps: int = 6) -> DataFrame:
+def robust_estimates(vectors: DataFrame, folder: str, coverage: float = 0.75, steps: int = 3) -> DataFrame:
     """The MCD estimate of each ``group`` of ``vectors``, a written table.
 
     The two starts keep the rows nearest to the medians, by a round and by a
