@@ -78,3 +78,8 @@ def test_round_trip_is_lossless(spark, tmp_path):
     path = cx.write_csv_extract(typed, str(tmp_path / "out"))
     back = cx.coerce_raw_types(cx.records(cx.parse_files(cx.read_csv_folder(spark, path)))).select(*cx.RAW_COLUMNS)
     assert back.collect() == typed.collect()
+
+
+def test_a_field_of_any_length_loads(spark):
+    rows = cx.read_extract_files(files(spark, HEADER + "\n" + record(description="d" * 200_000) + "\n")).collect()
+    assert len(rows[0].description) == 200_000

@@ -115,23 +115,24 @@ def test_surrogate_key_text(spark):
 
 
 def snap_versions(df):
-    return sorted((r.valid_from, r.valid_to, r.price) for r in df.collect())
+    return sorted(((r.valid_from, r.valid_to, r.price) for r in df.collect()), key=str)
 
 
-def test_snapshot_closes_missing_products_and_reopens_them(spark):
+@pytest.mark.parametrize("first", [D(2024, 1, 1), D(2024, 1, 2, 2)], ids=["before", "at the closing run"])
+def test_snapshot_closes_missing_products_and_reopens_them(spark, first):
     runs = [(dt.date(2024, 1, d), D(2024, 1, d, 2)) for d in (1, 2, 3)]
-    days = [[staged(1)], [], [staged(3, updated_at=D(2023, 12, 1))]]
+    days = [[staged(1, updated_at=first)], [], [staged(3, updated_at=D(2023, 12, 1))]]
     target = None
     for (day, run_ts), rows in zip(runs, days):
         batch = snapshot.snapshot_batch(frame(spark, rows))
         target = snapshot.apply_batch(target, batch, run_ts)
         target = spark.createDataFrame(target.collect(), target.schema)
-    expected = [(D(2024, 1, 1), D(2024, 1, 2, 2), Decimal("10.00")), (D(2024, 1, 2, 2), None, Decimal("10.00"))]
-    assert snap_versions(target) == expected
+    expected = [(first, D(2024, 1, 2, 2), Decimal("10.00")), (D(2024, 1, 2, 2), None, Decimal("10.00"))]
+    assert sorted(snap_versions(target), key=str) == sorted(expected, key=str)
     all_rows = [r for rows in days for r in rows]
     rebuilt = snapshot.rebuild(snapshot.snapshot_batch(frame(spark, all_rows)),
                                spark.createDataFrame(runs, "extract_date date, run_ts timestamp_ntz"))
-    assert snap_versions(rebuilt) == expected
+    assert sorted(snap_versions(rebuilt), key=str) == sorted(expected, key=str)
 
 
 def test_snapshot_misses_edits_without_a_later_updated_at(spark):

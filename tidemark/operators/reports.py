@@ -129,7 +129,7 @@ def paid_below(joined: DataFrame) -> DataFrame:
     """Matched lines paid below the catalog price, with the discount in percent
     (exact decimal arithmetic, rounded half up to one decimal; NULL for a
     catalog price of 0)."""
-    unit = F.col("unit_price").cast("decimal(38,10)")
+    unit = F.col("unit_price").cast("decimal(20,10)")  # leaves the quotient all its digits
     cat = F.col("catalog_price")
     below = joined.filter(F.col("surrogate_key").isNotNull() & (F.col("unit_price") < cat))
     discount = F.when(cat != 0, F.round((cat - unit) / cat * F.lit(100), 1)).cast("double")

@@ -74,7 +74,9 @@ def apply_batch(snapshot: DataFrame | None, batch: DataFrame, run_ts, key: str =
     # same instant (valid_from = updated_at = its valid_to); the others were
     # closed by absence, at increasing run times, so the last one ends last.
     past = history.join(arriving, key, "left_semi")
-    successors = past.filter(F.col("valid_from") == F.col("updated_at")).select(
+    # A version of no length would be its own successor.
+    follows = (F.col("valid_from") == F.col("updated_at")) & (F.col("valid_from") != F.col("valid_to"))
+    successors = past.filter(follows).select(
         key, F.col("valid_from").alias("valid_to"))
     last_end = (past.join(successors, [key, "valid_to"], "left_anti").groupBy(key)
                 .agg(F.max("valid_to").alias("__last_valid_to")))

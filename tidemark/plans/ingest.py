@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,12 +109,22 @@ def incoming_dates(files: DataFrame) -> list:
     return [r.extract_date for r in files.select("extract_date").distinct().orderBy("extract_date").collect()]
 
 
+def missing_dates(dates: list) -> list:
+    """Days between the first and the last of ``dates`` that are not among them."""
+    span = (dates[-1] - dates[0]).days if dates else 0
+    return sorted({dates[0] + timedelta(days=i) for i in range(1, span)} - set(dates))
+
+
 def ingest_all(spark: SparkSession, folder: str, root: str | None = None) -> tuple[str, list[dict]]:
     cat = Catalog(spark, folder)
     root = root or new_folder(spark, "ingest")
     log = StepLog(spark, root)
     files = cat.extract_files
-    return root, [dict(ingest_day(spark, files, d, root, log), extract_date=d) for d in incoming_dates(files)]
+    dates = incoming_dates(files)
+    missing = missing_dates(dates)
+    if missing:
+        raise MissingExtract(f"no extract file for {', '.join(map(str, missing))}")
+    return root, [dict(ingest_day(spark, files, d, root, log), extract_date=d) for d in dates]
 
 
 def daily_ingest(spark: SparkSession, folder: str) -> DataFrame:

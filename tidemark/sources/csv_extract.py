@@ -72,6 +72,7 @@ def _unique_header(names: list[str]) -> list[str]:
 
 
 def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    csv.field_size_limit(sys.maxsize)  # a description may be of any length
     for pdf in batches:
         headers, records = [], []
         for content in pdf["content"]:

@@ -10,6 +10,7 @@ table either before or after a step.
 from __future__ import annotations
 
 import json
+import re
 import tempfile
 import time
 import uuid
@@ -24,11 +25,14 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for intermediate and output tables.
 
     It is the session's ``spark.checkpoint.dir`` (a folder every executor can
-    reach). Only when the session names none, as in a local test session, a new
-    local folder is made and set as the checkpoint folder.
+    reach). Only a local session may name none: a new local folder is then made
+    and set as the checkpoint folder. On a cluster that folder would be another
+    one on every machine, so a missing setting is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.match(r"local(\[[^]]*\])?$", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tidemark-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -141,8 +145,16 @@ def copy_tables(spark: SparkSession, tables: dict[str, DataFrame], dest: str, se
 
 
 def read_copy_set(spark: SparkSession, dest: str, set_name: str) -> dict[str, DataFrame]:
-    """The tables of the latest published copy set ``dest/<set_name>``."""
+    """The tables of the latest published copy set ``dest/<set_name>``.
+
+    A table that no longer has the rows recorded when it was copied raises.
+    """
     manifests = spark.read.json(f"{dest.rstrip('/')}/{set_name}/_manifest/*")
     latest = manifests.agg(F.max("written_at_ns")).first()[0]
     rows = manifests.filter(F.col("written_at_ns") == latest).collect()
-    return {r.table_name: spark.read.parquet(r.path) for r in sorted(rows, key=lambda r: r.table_name)}
+    tables = {r.table_name: spark.read.parquet(r.path) for r in sorted(rows, key=lambda r: r.table_name)}
+    for r in rows:
+        found = tables[r.table_name].count()
+        if found != r.n_rows:
+            raise RuntimeError(f"the copy of {r.table_name} in {set_name} has {found} rows, {r.n_rows} were written")
+    return tables
