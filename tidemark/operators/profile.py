@@ -35,9 +35,3 @@ def profile(df: DataFrame, columns: list[str], key: str, by: str = "extract_date
         dup.cast("bigint").alias("duplicate_ids"),
     ).select(by, "cell.column_name", "row_count", F.col("cell.null_count").cast("bigint").alias("null_count"),
              "duplicate_ids")
-
-
-def shape(df: DataFrame) -> DataFrame:
-    """Row count and column list."""
-    return df.agg(F.count(F.lit(1)).alias("row_count")).withColumn(
-        "columns", F.array(*[F.lit(c) for c in df.columns]))

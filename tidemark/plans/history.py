@@ -301,9 +301,6 @@ def relisted_groups(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- reference SQL
 # What each job above returns, stated in DuckDB SQL over the stored tables.
 
-_DIM_COLS = ("surrogate_key, product_id, title, category, brand, price, description, url, availability, "
-             "currency, created_at, updated_at, valid_from, valid_to, is_current, uniq_id")
-
 LATEST_BATCHES_SQL = "WITH " + sql.LATEST_BATCHES_SQL + """
 SELECT index, url, title, images, description, product_id, sku, gtin13, brand, price, currency,
        availability, uniq_id, scraped_at, created_at, updated_at, extract_date, loaded_at FROM latest"""

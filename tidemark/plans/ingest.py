@@ -100,7 +100,7 @@ def ingest_day(spark: SparkSession, files: DataFrame, run_date, root: str, log:
     prof = profile(spark.read.parquet(raw_path), list(cx.RAW_COLUMNS), "product_id")
     profile_path = write_version(prof, f"{root}/profiles/{key}")
     info = {"path": raw_path, "parsed_rows": parsed_rows, "loaded_rows": loaded_rows,
-            "rejected_path": rejected_path, "profile_path": profile_path}
+            "rejected_path": rejected_path, "profile_path": profile_path, "loaded_at": str(stamp)}
     log.put(key, "load", info)
     return log.get(key, "load")
 

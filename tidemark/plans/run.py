@@ -15,6 +15,7 @@ job's :class:`~tidemark.sources.tables.StepLog` only when they are complete, so:
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,7 +88,8 @@ class DailyJob:
         load = ingest_day(spark, self.catalog.extract_files, date, self.root, log)
         finish("load")
         raw = spark.read.parquet(load["path"])
-        run_ts = raw.agg(F.max("loaded_at")).first()[0]
+        # not taken from the rows: accepted files may hold none
+        run_ts = datetime.fromisoformat(load["loaded_at"])
 
         if not log.get(key, "transform"):
             staged_path = write_version(cleaning.clean_products(raw), f"{self.root}/staging/{key}")
