@@ -1,72 +1,83 @@
-"""Stream queries over the test tables: stage the feed, run the library's
-stream jobs (stopping once mid-feed and resuming from the checkpoint), and
-return the resulting tables."""
+"""The stream jobs over the stored price feed and extract files.
+
+Each job lets the first half of the feed land, runs until that is processed,
+stops, lets the rest land and resumes from its checkpoint. Spark writes the
+landing files, so their number follows the size of the feed.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from _checks.streaming.feed import stage_rows_one_per_file, stage_slices
 from tidemark.operators import scd2
 from tidemark.plans import catalog_sql
 from tidemark.plans.context import Catalog
 from tidemark.sources.tables import new_folder
 from tidemark.streaming import jobs
 
-SLICES = 8
+
+def _run_in_two_parts(feed: DataFrame, arrival: str, root: str, run: Callable[[str], object]) -> None:
+    """Land ``feed`` in two parts, cut at the middle of its arrival times, and
+    call ``run`` with the landing folder after each."""
+    landing = f"{root}/landing"
+    first, last = feed.agg(F.min(arrival), F.max(arrival)).first()
+    middle = first + (last - first) / 2 if first else None
+    early = F.coalesce(F.col(arrival) <= F.lit(middle), F.lit(True))  # without a time: with the first part
+    for part in (early, ~early):
+        feed.filter(part).write.mode("append").parquet(landing)
+        run(landing)
 
 
-def _price_job(spark: SparkSession, sf_dir: str) -> str:
-    events = Catalog(spark, sf_dir).price_events
+def _price_job(spark: SparkSession, folder: str) -> str:
     root = new_folder(spark, "price-stream")
-    landing = f"{root}/landing"
-    n = stage_slices(events, "arrival_ts", landing, SLICES, 0, SLICES // 2)
-    jobs.run_price_events(spark, landing, root)
-    stage_slices(events, "arrival_ts", landing, SLICES, SLICES // 2, n)
-    jobs.run_price_events(spark, landing, root)
+    _run_in_two_parts(Catalog(spark, folder).price_events, "arrival_ts", root,
+                      lambda landing: jobs.run_price_events(spark, landing, root))
     return root
 
 
-def price_event_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    events = Catalog(spark, sf_dir).price_events
+def price_event_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every price event once, however often it was delivered."""
     root = new_folder(spark, "dedup-stream")
-    landing = f"{root}/landing"
-    n = stage_slices(events, "arrival_ts", landing, SLICES, 0, SLICES // 2)
-    jobs.run_dedup(spark, landing, root)
-    stage_slices(events, "arrival_ts", landing, SLICES, SLICES // 2, n)
-    return jobs.run_dedup(spark, landing, root)
+    _run_in_two_parts(Catalog(spark, folder).price_events, "arrival_ts", root,
+                      lambda landing: jobs.run_dedup(spark, landing, root))
+    return jobs.distinct_events(spark, root)
 
 
-def price_event_stream_latest(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return jobs.latest_table(spark, _price_job(spark, sf_dir))
+def price_event_stream_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest price and availability of each product."""
+    return jobs.latest_table(spark, _price_job(spark, folder))
 
 
-def price_event_stream_history(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return jobs.history_table(spark, _price_job(spark, sf_dir))
+def price_event_stream_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Versions of price and availability per product."""
+    return jobs.history_table(spark, _price_job(spark, folder))
 
 
-def price_event_hourly_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return jobs.hourly_table(spark, _price_job(spark, sf_dir))
+def price_event_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Events per hour of event time, without those that arrive too late."""
+    return jobs.hourly_table(spark, _price_job(spark, folder))
 
 
-def late_price_events(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return jobs.late_table(spark, _price_job(spark, sf_dir))
+def late_price_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The events that arrive too late for the hourly counts."""
+    return jobs.late_table(spark, _price_job(spark, folder))
 
 
-def stream_catalog_price_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
-    latest = jobs.latest_table(spark, _price_job(spark, sf_dir))
-    current = scd2.current_rows(Catalog(spark, sf_dir).dimension())
-    return jobs.price_drift(latest, current)
+def stream_catalog_price_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Products whose latest event price is not the catalog's."""
+    latest = jobs.latest_table(spark, _price_job(spark, folder))
+    return jobs.price_drift(latest, scd2.current_rows(Catalog(spark, folder).dimension()))
 
 
-def extract_file_stream_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
-    files = Catalog(spark, sf_dir).extract_files
+def extract_file_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw rows of all extract files, loaded as the files arrive."""
     root = new_folder(spark, "file-stream")
-    landing = f"{root}/landing"
-    n = stage_rows_one_per_file(files, ["arrived_at", "file_name"], landing, 0, 3)
-    jobs.run_file_ingest(spark, landing, root)
-    stage_rows_one_per_file(files, ["arrived_at", "file_name"], landing, 3, n)
-    return jobs.run_file_ingest(spark, landing, root)
+    _run_in_two_parts(Catalog(spark, folder).extract_files, "arrived_at", root,
+                      lambda landing: jobs.run_file_ingest(spark, landing, root))
+    return jobs.loaded_rows(spark, root)
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -1,21 +1,21 @@
 """Structured Streaming jobs over landing folders.
 
-Sources are file streams read one file per micro-batch in arrival order
-(``maxFilesPerTrigger=1``), so a micro-batch never holds an event that arrived
-after one of the next batch. Every job keeps a checkpoint: a stopped job
-started again with the same folders resumes after the last committed batch,
-and the file source's log remembers which files were processed.
-
-Micro-batches are handled in ``foreachBatch``. Each attempt at a batch writes
-its deltas to ``<root>/<table>/epoch=<id>/a-<attempt>`` and then a commit
-marker ``<root>/_epochs/epoch=<id>/a-<attempt>``. Readers take, for every
-epoch, the first committed attempt only, so a batch replayed after a failure
-lands exactly once and nothing written is ever removed.
+Each run takes what has landed since the last one as one micro-batch. Files
+must land in arrival order from one run to the next; inside a batch the order
+of arrival is taken from the rows. Every job keeps a checkpoint, so a stopped job
+started again with the same folders resumes after the last committed batch.
+
+Micro-batches are handled in ``foreachBatch`` and may be repeated after a
+failure. Each attempt at a batch writes to folders of its own and then a commit
+record; readers use the first committed attempt of each batch
+(:class:`BatchTables`), so a batch counts once and nothing written is removed.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -26,133 +26,157 @@ from tidemark.sources.catalog import RAW_TABLE_COLUMNS
 from tidemark.streaming import price_events as pe
 
 FILE_SCHEMA = "file_name string, extract_date date, arrived_at timestamp_ntz, content string"
+COMMIT_SCHEMA = "batch bigint, attempt string, committed_ns bigint"
+HISTORY_SCHEMA = ("product_id bigint, price double, availability string, valid_from timestamp_ntz, "
+                  "valid_to timestamp_ntz, event_id bigint")
+LATE_SCHEMA = ("event_id bigint, product_id bigint, event_ts timestamp_ntz, arrival_ts timestamp_ntz, "
+               "max_seen_ts timestamp_ntz")
+PARTIAL_SCHEMA = "window_start timestamp_ntz, product_id bigint, events bigint, upserts bigint, deletes bigint"
+HOURLY_SCHEMA = ("window_start timestamp_ntz, window_end timestamp_ntz, events bigint, products bigint, "
+                 "upserts bigint, deletes bigint")
+RAW_SCHEMA = ", ".join(f"`{n}` {t}" for n, t in cx.RAW_SCHEMA) + ", extract_date date, loaded_at timestamp_ntz"
+
+
+@dataclass
+class BatchTables:
+    """Tables under ``root`` that one attempt at a micro-batch adds to."""
+
+    spark: SparkSession
+    root: str
+    batch: int = -1
+    attempt: str = field(default_factory=lambda: f"a-{uuid.uuid4().hex[:12]}")
+
+    def _read(self, path: str, schema: str) -> DataFrame:
+        try:
+            return self.spark.read.schema(schema).parquet(path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], schema)
+
+    def _commits(self) -> DataFrame:
+        """``batch, attempt``: the first committed attempt of each batch."""
+        commits = self._read(f"{self.root}/_commits/*", COMMIT_SCHEMA)
+        return commits.groupBy("batch").agg(F.min_by("attempt", F.struct("committed_ns", "attempt")).alias("attempt"))
+
+    def write(self, rows: DataFrame, table: str) -> DataFrame:
+        """Add this batch's rows of a table and return them as stored."""
+        path = f"{self.root}/{table}/batch={self.batch}/attempt={self.attempt}"
+        rows.write.mode("errorifexists").parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def commit(self) -> None:
+        record = self.spark.createDataFrame([(self.batch, self.attempt, time.time_ns())], COMMIT_SCHEMA)
+        record.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/_commits/{self.batch}-{self.attempt}")
+
+    def added(self, table: str, schema: str) -> DataFrame:
+        """What all committed batches added to a table."""
+        rows = self._read(f"{self.root}/{table}", f"{schema}, batch bigint, attempt string")
+        return rows.join(self._commits(), ["batch", "attempt"], "left_semi").drop("batch", "attempt")
+
+    def last(self, table: str, schema: str) -> DataFrame:
+        """A table that every batch writes anew, as the last batch before this
+        one left it (the last of all for a reader)."""
+        commits = self._commits()
+        if self.batch >= 0:
+            commits = commits.filter(F.col("batch") < self.batch)
+        found = commits.agg(F.max(F.struct("batch", "attempt")).alias("c")).first().c
+        if found is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{table}/batch={found.batch}/attempt={found.attempt}")
 
 
 def file_stream(spark: SparkSession, landing: str, schema: str) -> DataFrame:
-    """A Parquet landing folder as a stream, one file per micro-batch, oldest first."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
-            .option("latestFirst", False).parquet(landing))
+    """A Parquet landing folder as a stream."""
+    return spark.readStream.schema(schema).parquet(landing)
 
 
-def _write_delta(df: DataFrame, root: str, table: str, epoch_id: int, attempt: str) -> None:
-    df.write.mode("errorifexists").parquet(f"{root}/{table}/epoch={epoch_id:010d}/a-{attempt}")
+def _run(writer, root: str, name: str) -> None:
+    writer.option("checkpointLocation", f"{root}/_checkpoints/{name}").trigger(
+        availableNow=True).start().awaitTermination()
 
 
-def _commit_epoch(spark: SparkSession, root: str, epoch_id: int, attempt: str) -> None:
-    marker = spark.createDataFrame([(f"{epoch_id}:{attempt}",)], "value string")
-    marker.coalesce(1).write.mode("errorifexists").text(f"{root}/_epochs/epoch={epoch_id:010d}/a-{attempt}")
-
-
-def _committed_attempts(spark: SparkSession, root: str) -> dict[int, str]:
-    """Epoch id to its first committed attempt (one entry per micro-batch)."""
-    try:
-        lines = spark.read.text(f"{root}/_epochs/epoch=*/a-*").collect()
-    except AnalysisException:
-        return {}
-    chosen: dict[int, str] = {}
-    for line in lines:
-        epoch, attempt = line.value.split(":")
-        if int(epoch) not in chosen or attempt < chosen[int(epoch)]:
-            chosen[int(epoch)] = attempt
-    return chosen
-
-
-def read_deltas(spark: SparkSession, root: str, table: str, schema: str) -> DataFrame:
-    """The committed deltas of a table written by a job, with their ``epoch``
-    (empty when none yet)."""
-    chosen = _committed_attempts(spark, root)
-    paths = [f"{root}/{table}/epoch={e:010d}/a-{a}" for e, a in sorted(chosen.items())]
-    if not paths:
-        return spark.createDataFrame([], schema + ", epoch int")
-    rows = spark.read.schema(schema).parquet(*paths)
-    epoch = F.regexp_extract(F.input_file_name(), r"epoch=(\d+)", 1).cast("int")
-    return rows.withColumn("epoch", epoch)
-
-
-def _run(query_builder, root: str, name: str):
-    query = query_builder.option("checkpointLocation", f"{root}/_checkpoints/{name}").trigger(
-        availableNow=True).start()
-    query.awaitTermination()
-    return query
+# ------------------------------------------------------------- price events
 
 
-# ------------------------------------------------------------- price events
+def _use_rocksdb(spark: SparkSession) -> None:
+    # keyed state (seen event ids) lives in RocksDB, off the JVM heap
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
 
 
-def run_dedup(spark: SparkSession, landing: str, root: str) -> DataFrame:
-    """Write each event once to a Parquet sink (state keyed by event_id) and
-    return the sink's contents."""
+def run_dedup(spark: SparkSession, landing: str, root: str) -> None:
+    """Write each event once to a Parquet sink (state keyed by event_id)."""
     _use_rocksdb(spark)
     events = file_stream(spark, landing, pe.EVENT_SCHEMA).dropDuplicates(["event_id"])
     _run(events.writeStream.format("parquet").option("path", f"{root}/events"), root, "dedup")
-    return spark.read.schema(pe.EVENT_SCHEMA).parquet(f"{root}/events").select(*pe.EVENT_COLUMNS)
 
 
-def _use_rocksdb(spark: SparkSession) -> None:
-    # keyed state (seen event ids) lives in RocksDB, off the JVM heap
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
-                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+def distinct_events(spark: SparkSession, root: str) -> DataFrame:
+    """What :func:`run_dedup` has written."""
+    return spark.read.schema(pe.EVENT_SCHEMA).parquet(f"{root}/events").select(*pe.EVENT_COLUMNS)
 
 
 def _price_batch(root: str, delay_hours: int):
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        attempt = uuid.uuid4().hex[:12]
-        # the event log: this batch's new events, frozen so later steps reuse them
-        _write_delta(batch.select(*pe.EVENT_COLUMNS), root, "log", epoch_id, attempt)
-        fresh = spark.read.parquet(f"{root}/log/epoch={epoch_id:010d}/a-{attempt}")
-        # latest per product: an associative upsert, one delta per batch
-        _write_delta(pe.latest_per_product(fresh), root, "latest", epoch_id, attempt)
-        # arrival-order lateness, seeded with the greatest event_ts of earlier batches
-        marks = read_deltas(spark, root, "marks", "max_event_ts timestamp_ntz")
-        prior = marks.filter(F.col("epoch") < epoch_id).agg(F.max("max_event_ts")).first()[0]
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        tables = BatchTables(batch.sparkSession, root, batch_id)
+        before = tables.added("log", pe.EVENT_SCHEMA)
+        fresh = tables.write(batch.select(*pe.EVENT_COLUMNS), "log")
+
+        # deletes stay in the table, or an older event that comes late would revive the product
+        tables.write(pe.latest_per_product(tables.last("latest", pe.EVENT_SCHEMA).unionByName(fresh)), "latest")
+
+        # products without new events keep their versions
+        touched = fresh.select("product_id").distinct()
+        events = before.join(touched, "product_id", "left_semi").unionByName(fresh)
+        kept = tables.last("history", HISTORY_SCHEMA).join(touched, "product_id", "left_anti")
+        tables.write(kept.unionByName(pe.version_history(events)), "history")
+
+        seen = tables.last("seen", "event_ts timestamp_ntz")
+        prior = seen.first().event_ts if seen.count() else None  # one row
         flagged = pe.with_lateness(fresh, delay_hours, prior)
-        late = flagged.filter("late").select("event_id", "product_id", "event_ts", "arrival_ts", "max_seen_ts")
-        _write_delta(late, root, "late", epoch_id, attempt)
-        _write_delta(pe.hourly_partials(flagged.filter(~F.col("late"))), root, "hourly", epoch_id, attempt)
-        _write_delta(fresh.agg(F.max("event_ts").alias("max_event_ts")), root, "marks", epoch_id, attempt)
-        _commit_epoch(spark, root, epoch_id, attempt)
+        tables.write(flagged.filter("late").select("event_id", "product_id", "event_ts", "arrival_ts", "max_seen_ts"), "late")
+        seen = tables.write(seen.unionByName(fresh.select("event_ts")).agg(F.max("event_ts").alias("event_ts")), "seen")
+
+        # an hour is over when any further event in it would be late
+        newest = seen.first().event_ts
+        over = F.col("window_start") + F.expr(f"INTERVAL {delay_hours + 1} HOURS") <= F.lit(newest).cast("timestamp_ntz")
+        counts = tables.last("open_hours", PARTIAL_SCHEMA).unionByName(pe.hourly_partials(flagged.filter(~F.col("late"))))
+        tables.write(pe.hourly_counts(counts.filter(over)), "hours")
+        tables.write(pe.merged_partials(counts.filter(F.coalesce(~over, F.lit(True)))), "open_hours")
+        tables.commit()
     return handle
 
 
 def run_price_events(spark: SparkSession, landing: str, root: str, delay_hours: int = 2) -> None:
-    """Run the price-event job over everything in ``landing``: each event_id
-    kept once (keyed streaming state), then per batch the event log, the
-    latest-per-product upserts, the late-event side table and hourly counts."""
+    """Bring the tables of the price feed up to date with ``landing``, each
+    event_id counted once: the latest event per product, the versions of products
+    with new events, late events, and each hour's counts once they are final."""
     _use_rocksdb(spark)
     stream = file_stream(spark, landing, pe.EVENT_SCHEMA).dropDuplicates(["event_id"])
     _run(stream.writeStream.foreachBatch(_price_batch(root, delay_hours)), root, "price_events")
 
 
-def event_log(spark: SparkSession, root: str) -> DataFrame:
-    """Every event once, as logged by :func:`run_price_events`."""
-    return read_deltas(spark, root, "log", pe.EVENT_SCHEMA).select(*pe.EVENT_COLUMNS)
-
-
 def latest_table(spark: SparkSession, root: str) -> DataFrame:
-    """The latest price per product: the per-batch upserts resolved by
-    (event_ts, event_id), deletes removing the product."""
-    deltas = read_deltas(spark, root, "latest", pe.EVENT_SCHEMA).drop("epoch")
-    return pe.live_prices(pe.latest_per_product(deltas))
+    """The latest price per product, without deleted products."""
+    return pe.live_prices(BatchTables(spark, root).last("latest", pe.EVENT_SCHEMA))
 
 
 def history_table(spark: SparkSession, root: str) -> DataFrame:
-    """Version history rebuilt from the event log; late events take their
-    place by event time."""
-    return pe.version_history(event_log(spark, root))
+    """The versions of every product; late events take their place by event time."""
+    return BatchTables(spark, root).last("history", HISTORY_SCHEMA)
 
 
 def late_table(spark: SparkSession, root: str) -> DataFrame:
-    return read_deltas(spark, root, "late",
-                       "event_id bigint, product_id bigint, event_ts timestamp_ntz, arrival_ts timestamp_ntz, "
-                       "max_seen_ts timestamp_ntz").drop("epoch")
+    """The events that came too late for their hour's counts."""
+    return BatchTables(spark, root).added("late", LATE_SCHEMA)
 
 
 def hourly_table(spark: SparkSession, root: str) -> DataFrame:
-    partials = read_deltas(spark, root, "hourly",
-                           "window_start timestamp_ntz, product_id bigint, events bigint, upserts bigint, "
-                           "deletes bigint").drop("epoch")
-    return pe.hourly_counts(partials)
+    """Counts of the hours that are over, and so far of those still open."""
+    tables = BatchTables(spark, root)
+    return tables.added("hours", HOURLY_SCHEMA).unionByName(
+        pe.hourly_counts(tables.last("open_hours", PARTIAL_SCHEMA)))
 
 
 def price_drift(latest: DataFrame, current: DataFrame) -> DataFrame:
@@ -173,27 +197,26 @@ def price_drift(latest: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def _file_batch(root: str):
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        attempt = uuid.uuid4().hex[:12]
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        tables = BatchTables(batch.sparkSession, root, batch_id)
+        arrivals = batch.select("file_name", "arrived_at")
         parsed = cx.parse_files(batch.select("file_name", "extract_date", "content"))
-        parsed = parsed.join(batch.select("file_name", "arrived_at"), "file_name")
-        heads = cx.describe_headers(parsed.drop("arrived_at"))
-        _write_delta(heads.filter(~F.col("accepted")).select("file_name", "extract_date", "missing_columns"),
-                     root, "rejected_files", epoch_id, attempt)
-        accepted = cx.accepted_files(parsed)
-        text = cx.records(accepted.drop("arrived_at")).join(
-            accepted.select("file_name", "arrived_at"), "file_name")
+        heads = cx.describe_headers(parsed)
+        tables.write(heads.filter(~F.col("accepted")).select("file_name", "extract_date", "missing_columns"),
+                     "rejected_files")
+        text = cx.records(cx.accepted_files(parsed)).join(arrivals, "file_name")
         rows = cx.coerce_raw_types(text).withColumn("loaded_at", F.col("arrived_at"))
-        _write_delta(rows.select(*RAW_TABLE_COLUMNS), root, "raw", epoch_id, attempt)
-        _commit_epoch(batch.sparkSession, root, epoch_id, attempt)
+        tables.write(rows.select(*RAW_TABLE_COLUMNS), "raw")
+        tables.commit()
     return handle
 
 
-def run_file_ingest(spark: SparkSession, landing: str, root: str) -> DataFrame:
-    """Load extract files as they land, each exactly once across restarts;
-    return the raw rows loaded so far."""
+def run_file_ingest(spark: SparkSession, landing: str, root: str) -> None:
+    """Load the extract files that have landed, each exactly once across restarts."""
     stream = file_stream(spark, landing, FILE_SCHEMA)
     _run(stream.writeStream.foreachBatch(_file_batch(root)), root, "extract_files")
-    return read_deltas(spark, root, "raw", ", ".join(
-        f"`{n}` {t}" for n, t in cx.RAW_SCHEMA) + ", extract_date date, loaded_at timestamp_ntz").select(
-        *RAW_TABLE_COLUMNS)
+
+
+def loaded_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The raw rows of all files loaded so far."""
+    return BatchTables(spark, root).added("raw", RAW_SCHEMA).select(*RAW_TABLE_COLUMNS)

@@ -152,11 +152,15 @@ def hourly_partials(on_time: DataFrame) -> DataFrame:
         F.count_if(F.col("op") == "delete").alias("deletes"))
 
 
+def merged_partials(partials: DataFrame) -> DataFrame:
+    """Add up :func:`hourly_partials` of several batches."""
+    return partials.groupBy("window_start", "product_id").agg(
+        F.sum("events").alias("events"), F.sum("upserts").alias("upserts"), F.sum("deletes").alias("deletes"))
+
+
 def hourly_counts(partials: DataFrame) -> DataFrame:
     """Combine :func:`hourly_partials` into one row per window."""
-    per_product = partials.groupBy("window_start", "product_id").agg(
-        F.sum("events").alias("events"), F.sum("upserts").alias("upserts"), F.sum("deletes").alias("deletes"))
-    return per_product.groupBy("window_start").agg(
+    return merged_partials(partials).groupBy("window_start").agg(
         F.sum("events").cast("bigint").alias("events"),
         F.count(F.lit(1)).cast("bigint").alias("products"),
         F.sum("upserts").cast("bigint").alias("upserts"),
