@@ -32,7 +32,7 @@ def text_links(text: Column) -> Column:
     return F.array_distinct(F.array(F.array_min(lines), F.array_max(lines)))
 
 
-def _preferred(links: DataFrame, labels: DataFrame, full: list[int]) -> DataFrame:
+def _preferred(links: DataFrame, labels: DataFrame, full: list[int], folder: str) -> DataFrame:
     """``vertex, wish, circle, crowd``: the shard holding most of each vertex's
     neighbours, among its own and those that are not full; its least link and
     the size of its largest. Ties go by the least link, which neighbours mostly
@@ -40,6 +40,8 @@ def _preferred(links: DataFrame, labels: DataFrame, full: list[int]) -> DataFram
     placed = links.join(labels, "vertex")
     boards = (placed.groupBy("link", "shard").agg(F.sum("n").alias("members")).groupBy("link")
                     .agg(F.sum("members").alias("all"), F.collect_list(F.struct("shard", "members")).alias("board")))
+    # written, so that the join below is planned by its size and can split a very common link
+    boards = links.sparkSession.read.parquet(write_version(boards, f"{folder}/boards"))
     heard = placed.select("vertex", "link", F.col("shard").alias("own")).join(boards, "link").select(
         "vertex", "link", "own", "all", F.inline("board"))
     if full:
@@ -83,7 +85,7 @@ def propagated(vertices: DataFrame, links: DataFrame, shards: int, quota: float,
     labels = spark.read.parquet(write_version(labels, f"{folder}/labels"))
     full: list[int] = []
     for turn in range(rounds):
-        wishes = labels.join(_preferred(links, labels, full), "vertex", "left").withColumn(
+        wishes = labels.join(_preferred(links, labels, full, folder), "vertex", "left").withColumn(
             "wish", F.coalesce("wish", "shard"))
         wishes = spark.read.parquet(write_version(wishes, f"{folder}/wishes"))
         rows = wishes.groupBy("shard", "wish").agg(F.sum("n").alias("n")).collect()  # at most shards squared
@@ -140,6 +142,7 @@ def sharded(docs: DataFrame, folder: str, shards: int = 16, id_col: str = "doc_i
     vertices = spark.read.parquet(write_version(vertices, f"{folder}/vertices"))
     links = vertices.select("vertex", F.explode(F.array_union("links", F.array("copy"))).alias("link"))
     shared = links.groupBy("link").agg(F.count(F.lit(1)).alias("members")).filter(F.col("members") > 1).select("link")
+    shared = spark.read.parquet(write_version(shared, f"{folder}/shared"))
     links = spark.read.parquet(write_version(links.join(shared, "link"), f"{folder}/links"))
     quota = total / shards
     linked = vertices.select("vertex", "n").join(links.select("vertex").distinct(), "vertex", "left_semi")
