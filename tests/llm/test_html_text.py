@@ -21,6 +21,11 @@ CASES = {
     "1 < 2 <a title='a > b' href=x>link</a>": "1 < 2 link",
     "<p>open <a href='": "open <a href='",
     "<div>a</div>b<div>c</div>": "a\nb\nc",
+    "<head><title>T</title><p>Hello": "Hello",
+    "<head> <meta charset=utf-8>\n<link href=x> Hello <b>you</b>": "Hello you",
+    "<table><colgroup><col><tr><td>x": "x",
+    "<table><caption>Top<colgroup><col><col><tr><td>x<td>y</table>end": "Top\nx  y\n\nend",
+    "<table><caption>Top<tr><td>x<td>y<tr><td>long<td>z": "Top\nx     y\nlong  z",
     "": "",
 }
 

@@ -47,7 +47,11 @@ CLOSED_BY = {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
     "option": ({"option"}, {"select", "datalist"}), "td": ({"td", "th"}, {"table", "tr"}),
     "th": ({"td", "th"}, {"table", "tr"}), "tr": ({"tr"}, {"table"}), "body": ({"head"}, set()),
-    **{group: ({"thead", "tbody", "tfoot", "caption", "colgroup"}, {"table"}) for group in ("thead", "tbody", "tfoot")}}
+    **{group: ({"thead", "tbody", "tfoot"}, {"table"}) for group in ("thead", "tbody", "tfoot")}}
+# Elements that hold nothing but these; any other start tag or text closes them.
+HOLDS_ONLY = {"head": frozenset("base basefont bgsound link meta title style script noscript template noframes".split()),
+              "colgroup": frozenset(("col", "template"))}
+ENDS_CAPTION = frozenset("caption colgroup col thead tbody tfoot tr td th".split())
 ENDS_PARAGRAPH = BLOCK - {"html", "body", "tr", "option", "legend", "caption"}
 TABLE_PARTS = frozenset("table td th caption".split())
 DEEPEST_TABLE = 20
@@ -96,7 +100,10 @@ def parse(page: str) -> Element:
         tag = TAG.search(page, at)
         text = page[at:tag.start() if tag else len(page)]
         if text:
-            open_elements[-1].children.append(html.unescape(text))
+            text = html.unescape(text)
+            if open_elements[-1].tag in HOLDS_ONLY and text.strip(" \t\n\r\f"):
+                close({open_elements[-1].tag}, set())
+            open_elements[-1].children.append(text)
         if not tag:
             break
         at = tag.end()
@@ -111,6 +118,10 @@ def parse(page: str) -> Element:
             continue
         if name in ("html", "body") and counts[name]:
             continue
+        if name not in HOLDS_ONLY.get(open_elements[-1].tag, (name,)):
+            close({open_elements[-1].tag}, set())
+        if name in ENDS_CAPTION:
+            close({"caption"}, {"table"})
         if name in CLOSED_BY:
             if name == "tr" or name in ("thead", "tbody", "tfoot"):
                 close({"td", "th"}, {"table"})
