@@ -44,3 +44,20 @@ def test_a_bad_directory_is_learned_and_variable_parts_are_not(spark):
     got = url_paths.judged_pages(pages, labels, new_folder(spark, "test")).collect()
     assert {r.page_id for r in got if r.verdict == "block"} == {i for i, _, bad in rows if bad}
     assert {r.template for r in got} == {"/spam/*/*", "/blog|news|shop/*/*"}
+
+
+def verdicts_by_directory(spark, directories):
+    """Verdicts of 100 labelled pages for each ``(directory, bad pages)``."""
+    rows = [(f"http://site.net{d}/{i}", i < bad) for d, bad in directories for i in range(100)]
+    pages = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "page_id bigint, url string, bad boolean")
+    got = url_paths.judged_pages(pages, pages.select("page_id", "bad"), new_folder(spark, "test")).collect()
+    found = {d: {r.verdict for r in got if r.path.rpartition("/")[0] == d} for d, _ in directories}
+    assert all(len(v) == 1 for v in found.values())
+    return {d: v.pop() for d, v in found.items()}
+
+
+def test_a_bad_directory_among_many_or_deep_down_is_learned(spark):
+    names = [f"/{a}{b}" for a in "abcdefgh" for b in "klmnopqrst"]
+    deep = [("/x/x/x/x/x/x/good", 0), ("/x/x/x/x/x/x/spam", 100)]
+    found = verdicts_by_directory(spark, [(d, 100 if d == "/cm" else 3) for d in names] + deep)
+    assert {d for d, v in found.items() if v == "block"} == {"/cm", "/x/x/x/x/x/x/spam"}

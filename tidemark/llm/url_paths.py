@@ -2,11 +2,13 @@
 
 The paths of a host form a tree of segments. Most of its branches are variable
 parts (ids, titles, dates) that say nothing, so the tree is generalised from
-the top down. A segment becomes the wildcard ``*`` when it holds a digit, has no
-labelled page, or has too many different siblings. The others are put in order
-of their share of bad pages, and neighbours that a two-proportion test cannot
-tell apart are merged into one branch, written ``a|b``; if all are merged, it is
-``*`` too. What remains are directories really better or worse than others. A template is rejected when the purity of its
+the top down, as far as its pages are labelled. A segment becomes the wildcard
+``*`` when it holds a digit or has few labelled pages. The others, however many,
+are put in order of their share of bad pages. Each joins the branch before it
+unless a two-proportion test tells it apart from that branch's last segment; the
+more siblings there are, the clearer the difference must be. A branch is written
+``a|b``; if there is only one, it is ``*`` too. What remains are directories
+really better or worse than others. A template is rejected when the purity of its
 labelled pages, smoothed towards its host's and that towards all pages', is low.
 
 Pages are first counted by their digit-free template, so everything after works
@@ -17,7 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.sources.tables import new_folder, read_table, write_version
@@ -62,44 +64,79 @@ def matched_rule(host: Column, path: Column, rules: tuple[Rule, ...]) -> Column:
     return found
 
 
-def _first_template(path: Column, depth: int) -> Column:
-    """The first ``depth`` segments, those with a digit as ``*``."""
-    parts = F.slice(F.filter(F.split(path, "/"), lambda s: s != ""), 1, depth)
-    return F.transform(parts, lambda s: F.when(s.rlike("[0-9]"), "*").otherwise(s))
+def _first_template(path: Column) -> Column:
+    """The segments of a path, those with a digit as ``*``."""
+    return F.transform(F.filter(F.split(path, "/"), lambda s: s != ""), lambda s: F.when(s.rlike("[0-9]"), "*").otherwise(s))
 
 
-def generalised(templates: DataFrame, depth: int, max_children: int, z: float) -> DataFrame:
+def telling_levels(labelled: DataFrame, min_labelled: int) -> list[int]:
+    """The levels of ``labelled (host, first)`` at which a host has two or more
+    segments with enough labelled pages; at no other can branches differ."""
+    segments = labelled.select("host", F.posexplode("first").alias("level", "segment"))
+    enough = segments.groupBy("host", "level", "segment").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_labelled)
+    several = enough.groupBy("host", "level").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
+    return sorted(r.level for r in several.select("level").distinct().collect())
+
+
+def branches_of(siblings: DataFrame, z: float) -> DataFrame:
+    """``host, template, segment, kept`` for ``siblings (host, template, segment,
+    n, bad)``: the name of the branch that each segment belongs to.
+
+    Siblings with the same share of bad pages count as one, so what is compared
+    in one row stays small. A name shows at most ten segments.
+    """
+    parent = ["host", "template"]
+    rated = siblings.withColumn("share", F.col("bad") / F.col("n"))
+    shares = rated.groupBy(*parent, "share").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"), F.count(F.lit(1)).alias("size"))
+    shares = shares.groupBy(*parent).agg(F.sort_array(F.collect_list(F.struct("share", "n", "bad"))).alias("shares"),
+                                         F.sum("size").alias("size"))
+    limit = z * z + 2 * F.log("size")  # as many comparisons as siblings
+
+    def add(branch: Column, new: Column) -> Column:
+        n, bad = branch["n"] + new["n"], branch["bad"] + new["bad"]
+        gap = new["share"] - branch["bad"] / branch["n"]
+        apart = gap * gap > limit * (bad / n) * (1 - bad / n) * (1 / branch["n"] + 1 / new["n"])
+        return F.when(apart, F.struct(new["n"].alias("n"), new["bad"].alias("bad"),
+                                      F.concat(branch["starts"], F.array(new["share"])).alias("starts"))).otherwise(
+            F.struct(new["n"].alias("n"), new["bad"].alias("bad"), branch["starts"].alias("starts")))
+
+    first = F.get("shares", F.lit(0))
+    starts = F.aggregate(F.slice("shares", F.lit(2), F.size("shares")), F.struct(
+        first["n"].alias("n"), first["bad"].alias("bad"), F.array(first["share"]).alias("starts")), add)["starts"]
+    placed = rated.join(shares.select(*parent, starts.alias("starts")), parent).select(
+        *parent, "segment", F.size("starts").alias("branches"),
+        F.size(F.filter("starts", lambda start: start <= F.col("share"))).alias("branch"))
+    names = placed.filter("branches > 1").groupBy(*parent, "branch").agg(F.sort_array(F.collect_list("segment")).alias("all"))
+    shown = F.array_join(F.slice("all", 1, 10), "|")
+    names = names.select(*parent, "branch", F.when(F.size("all") > 10, F.concat(shown, F.lit("|..."))).otherwise(shown).alias("kept"))
+    return placed.join(names, [*parent, "branch"], "left").select(*parent, "segment", F.coalesce("kept", F.lit("*")).alias("kept"))
+
+
+def generalised(templates: DataFrame, levels: list[int], depth: int, min_labelled: int, z: float, folder: str) -> DataFrame:
     """``templates (host, first, n, bad)`` with ``template``: ``first`` after
-    wildcards and merged branches, level by level."""
+    wildcards and merged branches, level by level. Templates end after ``depth``
+    segments or the last that is no wildcard."""
+    def padded(tree: DataFrame, level: int) -> DataFrame:
+        missing = F.least(F.size("first"), F.lit(level)) - F.size("template")
+        return tree.withColumn("template", F.concat("template", F.array_repeat(F.lit("*"), missing)))
+
     tree = templates.withColumn("template", F.array().cast("array<string>"))
-    for level in range(depth):
-        tree = tree.withColumn("segment", F.get("first", F.lit(level)))
-        branches = tree.filter(F.col("segment").isNotNull()).groupBy("host", "template", "segment").agg(
-            F.sum("n").alias("bn"), F.sum("bad").alias("bb"))
-        parents = branches.groupBy("host", "template").agg(F.count(F.lit(1)).alias("children"))
-        known = branches.join(parents, ["host", "template"]).filter(
-            (F.col("segment") != "*") & (F.col("children") <= max_children) & (F.col("bn") > 0))
-        siblings = Window.partitionBy("host", "template")
-        by_share = siblings.orderBy(F.col("bb") / F.col("bn"), "segment")
-        last_n, last_bad = F.lag("bn").over(by_share), F.lag("bb").over(by_share)
-        pooled = (F.col("bb") + last_bad) / (F.col("bn") + last_n)
-        apart = (F.col("bb") / F.col("bn") - last_bad / last_n
-                 > z * F.sqrt(pooled * (1 - pooled) * (1 / F.col("bn") + 1 / last_n)))
-        ranked = known.withColumn("apart", F.coalesce(apart.cast("int"), F.lit(0)))
-        ranked = ranked.withColumn("branch", F.sum("apart").over(by_share))
-        merged = F.array_join(F.sort_array(F.collect_set("segment").over(
-            Window.partitionBy("host", "template", "branch"))), "|")
-        chosen = ranked.select("host", "template", "segment",
-                               F.when(F.max("branch").over(siblings) > 0, merged).otherwise("*").alias("kept"))
-        tree = (tree.join(chosen, ["host", "template", "segment"], "left")
+    for level in levels:
+        tree = padded(tree, level).withColumn("segment", F.get("first", F.lit(level)))
+        siblings = tree.filter(F.col("segment") != "*").groupBy("host", "template", "segment").agg(
+            F.sum("n").alias("n"), F.sum("bad").alias("bad")).filter(F.col("n") >= min_labelled)
+        tree = (tree.join(branches_of(siblings, z), ["host", "template", "segment"], "left")
                     .withColumn("template", F.when(F.col("segment").isNull(), F.col("template"))
                                 .otherwise(F.concat("template", F.array(F.coalesce("kept", F.lit("*"))))))
                     .drop("segment", "kept"))
-    return tree
+        tree = templates.sparkSession.read.parquet(write_version(tree, f"{folder}/levels"))
+    telling = F.array_max(F.transform("template", lambda s, i: F.when(s != "*", i + 1).otherwise(0)))
+    return padded(tree, depth).withColumn("template", F.slice(
+        "template", F.lit(1), F.greatest(F.lit(depth), F.coalesce(telling, F.lit(0)))))
 
 
 def judged_pages(pages: DataFrame, labels: DataFrame, folder: str, rules: tuple[Rule, ...] = RULES, depth: int = 4,
-                 max_children: int = 50, z: float = 2.6, weight: float = 10.0, min_purity: float = 0.5) -> DataFrame:
+                 min_labelled: int = 5, z: float = 2.6, weight: float = 10.0, min_purity: float = 0.5) -> DataFrame:
     """``page_id, host, path, rule, verdict, template, purity`` for every row of
     ``pages (page_id, url)``.
 
@@ -113,10 +150,13 @@ def judged_pages(pages: DataFrame, labels: DataFrame, folder: str, rules: tuple[
     host, path = split_url(F.col("url"))
     rated = labels.filter(F.col("bad").isNotNull()).groupBy("page_id").agg(F.max(F.col("bad").cast("int")).alias("bad"))
     parsed = (pages.select("page_id", host.alias("host"), path.alias("path")).join(rated, "page_id", "left")
-                   .withColumn("first", _first_template(F.col("path"), depth)))
+                   .withColumn("first", _first_template(F.col("path"))))
     parsed = spark.read.parquet(write_version(parsed, f"{folder}/parsed"))
+    levels = telling_levels(parsed.filter(F.col("bad").isNotNull()), min_labelled)
+    parsed = parsed.withColumn("first", F.slice("first", 1, max([depth, *(level + 1 for level in levels)])))
     counted = parsed.groupBy("host", "first").agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
-    tree = generalised(spark.read.parquet(write_version(counted, f"{folder}/counted")), depth, max_children, z)
+    counted = spark.read.parquet(write_version(counted, f"{folder}/counted"))
+    tree = generalised(counted, levels, depth, min_labelled, z, folder)
     tree = spark.read.parquet(write_version(tree, f"{folder}/templates"))
 
     def smoothed(n: str, bad: str, towards: Column) -> Column:
