@@ -61,3 +61,8 @@ def test_a_bad_directory_among_many_or_deep_down_is_learned(spark):
     deep = [("/x/x/x/x/x/x/good", 0), ("/x/x/x/x/x/x/spam", 100)]
     found = verdicts_by_directory(spark, [(d, 100 if d == "/cm" else 3) for d in names] + deep)
     assert {d for d, v in found.items() if v == "block"} == {"/cm", "/x/x/x/x/x/x/spam"}
+
+
+def test_graded_directories_are_not_chained_together(spark):
+    found = verdicts_by_directory(spark, [(f"/{'abcdefghi'[i]}", 10 * i + 10) for i in range(9)])
+    assert found["/a"] == found["/b"] == "allow" and found["/h"] == found["/i"] == "block"

@@ -5,7 +5,7 @@ parts (ids, titles, dates) that say nothing, so the tree is generalised from
 the top down, as far as its pages are labelled. A segment becomes the wildcard
 ``*`` when it holds a digit or has few labelled pages. The others, however many,
 are put in order of their share of bad pages. Each joins the branch before it
-unless a two-proportion test tells it apart from that branch's last segment; the
+unless a two-proportion test tells it apart from all pages of that branch; the
 more siblings there are, the clearer the difference must be. A branch is written
 ``a|b``; if there is only one, it is ``*`` too. What remains are directories
 really better or worse than others. A template is rejected when the purity of its
@@ -98,7 +98,7 @@ def branches_of(siblings: DataFrame, z: float) -> DataFrame:
         apart = gap * gap > limit * (bad / n) * (1 - bad / n) * (1 / branch["n"] + 1 / new["n"])
         return F.when(apart, F.struct(new["n"].alias("n"), new["bad"].alias("bad"),
                                       F.concat(branch["starts"], F.array(new["share"])).alias("starts"))).otherwise(
-            F.struct(new["n"].alias("n"), new["bad"].alias("bad"), branch["starts"].alias("starts")))
+            F.struct(n.alias("n"), bad.alias("bad"), branch["starts"].alias("starts")))
 
     first = F.get("shares", F.lit(0))
     starts = F.aggregate(F.slice("shares", F.lit(2), F.size("shares")), F.struct(
