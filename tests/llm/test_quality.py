@@ -48,3 +48,18 @@ def test_empty_table_and_few_rows(spark):
     docs = spark.createDataFrame([(1, "word " * 3 + "other " + " ".join(map(str, range(60))), None, None, "x")], SCHEMA)
     assert [r.kept for r in quality.judged(docs, new_folder(spark, "test")).collect()] == [True]
     assert quality.judged(docs.filter(F.lit(False)), new_folder(spark, "test")).count() == 0
+
+
+def test_texts_of_small_groups_are_judged_by_wider_ones(spark):
+    rng = random.Random(5)
+    vocabulary = ["".join(rng.choices("aeioulmnrst", k=rng.randint(2, 8))) for _ in range(3000)]
+    rows = []
+    for lang, source, n in (("en", "big", 300), ("en", "tiny", 30), ("es", "web", 40), ("es", None, 20)):
+        rows += [(" ".join(rng.choices(vocabulary, k=rng.randint(60, 300))), lang, source, "clean") for _ in range(n)]
+        # text corrupted on purpose, made up for this test
+        rows += [(" ".join(w.upper() + "***" for w in rng.choices(vocabulary, k=100)), lang, source, "junk") for _ in range(3)]
+    docs = spark.createDataFrame([(i, t, lang, source, kind) for i, (t, lang, source, kind) in enumerate(rows)], SCHEMA)
+    got = {r.doc_id: r for r in quality.judged(docs, new_folder(spark, "test")).collect()}
+    assert len(got) == len(rows) and all(r.distance is not None for r in got.values())
+    assert not any(got[i].kept for i, row in enumerate(rows) if row[3] == "junk")
+    assert sum(not got[i].kept for i, row in enumerate(rows) if row[3] == "clean") <= 2

@@ -2,7 +2,8 @@
 
 Two base rules come first: a text needs enough words, and not too many of them
 in repeated passages. The other texts are judged by how far their vector of
-transformed statistics lies from the bulk of their own language and source.
+transformed statistics lies from the bulk of their own language and source, or
+of more texts where these are too few to tell.
 
 Bulk is described by the minimum covariance determinant (MCD): the mean and
 covariance of the ``coverage`` share of vectors whose covariance has the least
@@ -157,6 +158,33 @@ def robust_estimates(vectors: DataFrame, folder: str, coverage: float = 0.75, st
     return written(estimate.join(scale, "group"))
 
 
+def compared_groups(sizes: DataFrame, min_group: int) -> DataFrame:
+    """``_lang, _source, group, member_of`` for ``sizes (_lang, _source, _size)``:
+    the group whose bulk the texts are compared with, and all groups whose bulk
+    they help to describe.
+
+    The first of these with ``min_group`` texts is compared with: the source in
+    its language, the language's small sources, the language, all texts. The
+    last is taken at any size.
+    """
+    def named(*parts: str) -> Column:
+        return F.to_json(F.array(*[F.col(p) for p in parts]))
+
+    small = F.when(F.col("_size") < min_group, F.col("_size")).otherwise(0)
+    languages = sizes.groupBy("_lang").agg(F.sum("_size").alias("_all"), F.sum(small).alias("_small"))
+    source, rest, language = named("_lang", "_source"), F.concat(F.lit("small "), named("_lang")), named("_lang")
+    placed = sizes.join(languages, "_lang").select(
+        "_lang", "_source", language.alias("_language"),
+        F.when(F.col("_size") >= min_group, source).when(F.col("_small") >= min_group, rest)
+         .when(F.col("_all") >= min_group, language).otherwise("all").alias("group"))
+    needed = placed.filter((F.col("group") == F.col("_language")) | (F.col("group") == "all")).select(
+        F.col("group").alias("_needed")).distinct()
+    wider = placed.select("_lang", "_source", F.explode(F.array("_language", F.lit("all"))).alias("_needed")).join(
+        needed, "_needed").groupBy("_lang", "_source").agg(F.collect_list("_needed").alias("_wider"))
+    return placed.join(wider, ["_lang", "_source"], "left").select(
+        "_lang", "_source", "group", F.array_union(F.array("group"), F.coalesce("_wider", F.array())).alias("member_of"))
+
+
 def judged(docs: DataFrame, folder: str, min_words: int = 50, max_repeat_percent: int = 50, min_group: int = 100,
            tail: float = 1e-6, id_col: str = "doc_id", text_col: str = "text",
            group_cols: tuple[str, str] = ("lang", "source")) -> DataFrame:
@@ -166,10 +194,10 @@ def judged(docs: DataFrame, folder: str, min_words: int = 50, max_repeat_percent
     A text fails the base rules with fewer than ``min_words`` words or more than
     ``max_repeat_percent`` of them repeated. Of the others, those are not kept
     whose squared distance a normal vector would pass with probability ``tail``.
-    Language and source (NULL is a value of its own) with fewer than
-    ``min_group`` such texts are judged with the rest of their language's small
-    sources; where even these are fewer, texts are kept and ``distance`` is
-    NULL. A NULL text counts as empty. Other columns are ignored.
+    Distances are from the bulk of the text's language and source (NULL is a
+    value of its own), or of a wider group where these have fewer than
+    ``min_group`` such texts (:func:`compared_groups`). A NULL text counts as
+    empty. Other columns are ignored.
     """
     spark = docs.sparkSession
     lang, source = (F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("")) for c in group_cols)
@@ -181,15 +209,10 @@ def judged(docs: DataFrame, folder: str, min_words: int = 50, max_repeat_percent
 
     sizes = stats.filter(~F.col("base_failed")).groupBy("_lang", "_source").agg(F.count(F.lit(1)).alias("_size"))
     sizes = spark.read.parquet(write_version(sizes.coalesce(1), f"{folder}/sizes"))
-    group = F.when(F.col("_size") >= min_group, F.struct("_lang", "_source")).otherwise(
-        F.struct("_lang", F.lit("").alias("_source")))
-    # the small sources of a language share the empty source name with its NULL source
-    vectors = (stats.join(sizes, ["_lang", "_source"], "left")
-                    .withColumn("group", F.to_json(group)).select("*", *_vector()))
-    usable = vectors.filter(~F.col("base_failed"))
-    large = usable.groupBy("group").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= min_group).select("group")
-    large = spark.read.parquet(write_version(large.coalesce(1), f"{folder}/groups"))
-    estimates = robust_estimates(usable.join(large, "group", "left_semi"), folder)
+    groups = spark.read.parquet(write_version(compared_groups(sizes, min_group).coalesce(1), f"{folder}/groups"))
+    vectors = stats.join(groups, ["_lang", "_source"], "left").select("*", *_vector())
+    members = vectors.filter(~F.col("base_failed")).select(F.explode("member_of").alias("group"), *VECTOR)
+    estimates = robust_estimates(members, folder)
 
     kept_columns = ["_id", *COUNTS, "base_failed", "scale"]
     distance = F.when(~F.col("base_failed"), F.col("d2") / F.greatest(F.col("scale"), F.lit(1.0)))
