@@ -7,7 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 
 from tidemark.llm import sharding
-from tidemark.sources.tables import new_folder
+from tidemark.sources.tables import new_folder, write_version
 
 
 def test_sizes_are_even_and_copies_stay_together(spark):
@@ -50,3 +50,16 @@ def test_few_and_no_rows(spark):
     docs = spark.createDataFrame([(7, "a"), (9, "a")], "doc_id bigint, text string")
     assert sorted(r.slot for r in sharding.sharded(docs, new_folder(spark, "test")).collect()) == [0, 0]
     assert sharding.sharded(docs.limit(0), new_folder(spark, "test")).count() == 0
+
+
+def test_all_texts_are_counted_in_parallel(spark, monkeypatch):
+    plans = []
+
+    def write(df, base):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return write_version(df, base)
+
+    monkeypatch.setattr(sharding, "write_version", write)
+    docs = spark.createDataFrame([(i, f"text {i // 2}") for i in range(40)], "doc_id bigint, text string")
+    assert sharding.sharded(docs, new_folder(spark, "test")).count() == 40
+    assert plans and not any("Repartition 1," in plan for plan in plans)

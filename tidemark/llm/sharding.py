@@ -134,7 +134,7 @@ def sharded(docs: DataFrame, folder: str, shards: int = 16, id_col: str = "doc_i
     counts = slim.groupBy("copy").agg(F.count(F.lit(1)).alias("copies"), F.first("links").alias("links"))
     # only texts with more copies than a vertex may hold; there are at most 8 x shards of them
     crowded = counts.filter(F.col("copies") > largest).select("copy", F.ceil(F.col("copies") / largest).alias("pieces"))
-    crowded = F.broadcast(spark.read.parquet(write_version(crowded.coalesce(1), f"{folder}/crowded")))
+    crowded = F.broadcast(spark.read.parquet(write_version(crowded, f"{folder}/crowded")))
     piece = F.pmod(F.xxhash64("id"), F.coalesce("pieces", F.lit(1)))
     slim = slim.join(crowded, "copy", "left").withColumn("vertex", F.xxhash64("copy", piece)).drop("pieces")
     vertices = slim.groupBy("vertex").agg(F.count(F.lit(1)).alias("n"), F.first("copy").alias("copy"),
