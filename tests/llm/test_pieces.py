@@ -6,6 +6,9 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+from pyspark.sql import functions as F
+
 from tidemark.llm import pieces
 
 TEXTS = [None, "", " ", "   a  b\n\n\tc ", "Grüße, 世界! 🦊", "▁ ▁▁x", "<0x41></s><s>", "a" * 50_000,
@@ -44,3 +47,23 @@ def test_segmentations_come_as_often_as_their_weights_say():
         assert set(seen) == set(weights)
         for ids, weight in weights.items():
             assert abs(seen[ids] / 20_000 - weight / sum(weights.values())) < 0.015
+
+
+def test_long_texts_are_drawn_in_parts_and_decode(spark):
+    rng = random.Random(3)
+    # made up for the test: more words than one part holds, and one endless word
+    texts = [" ".join(f"w{rng.randrange(10**9)}" for _ in range(pieces.PART_CHARS // 5)), "漢字かな" * 20_000, None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = pieces.encoded(docs)
+    assert [r.lossless for r in found.collect()] == [True] * 3
+    decoded = found.select("doc_id", pieces.text_column(F.col("pieces"), pieces.default_model()).alias("text"))
+    assert {r.doc_id: r.text for r in decoded.collect()} == dict(enumerate(texts))
+    segmenter = pieces.Segmenter(*pieces.read_pieces(pieces.default_model()), 2.0)
+    alone = segmenter.sample(["short text", texts[0]], ["5", "0"])[1]
+    assert alone.tolist() == found.filter("doc_id = 0").first().pieces
+
+
+def test_wrong_pieces_do_not_spell_a_text():
+    table = [b"a", b"b", "é".encode()]
+    assert pieces.spells(np.array([0, 2, 1]), table, "aéb")
+    assert not pieces.spells(np.array([0, 2]), table, "aéb") and not pieces.spells(np.array([0, 2, 1]), table, "aé")

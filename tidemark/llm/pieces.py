@@ -22,16 +22,21 @@ import math
 import os
 import re
 import sys
+from array import array
 from bisect import bisect
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import xxhash
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField, StructType
 
 from tidemark.sources.tables import read_table
 
@@ -40,7 +45,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MARK = "▁"  # stands for a space in a vocabulary file
 STRETCH = re.compile(r"\n| *[^ \n]+| +")
-BLOCK_STRETCHES = 150_000
+# What is in the lattice at a time: stretches, and characters of distinct ones.
+BLOCK_STRETCHES, BLOCK_CHARS = 100_000, 200_000
+PART_CHARS = 50_000
+PART = re.compile(rf"(?s).{{1,{PART_CHARS}}}[^ \n]*")
+TOGETHER_BYTES = 1 << 20  # texts handed on together
+DECODED_IDS = 100_000
 TOGETHER_CHARS = 24  # one draw has digits enough for the pieces of so many characters
 MODEL_FILE = "piece_bpe_32k.model"
 
@@ -126,35 +136,41 @@ class Segmenter:
         self.single = {p for p in self.pieces if len(p) == 1}
         self.table = PieceTable(self.pieces)
 
-    def alone(self, stretch: str, draw) -> list[int]:
-        """One segmentation of one stretch, by uniform draws."""
-        size, get, longest = len(stretch), self.pieces.get, self.longest
-        weight, ends = [1.0] + [0.0] * size, [([], [])]
-        for end in range(1, size + 1):
-            sums, edges, total = [], [], 0.0
-            for start in range(max(0, end - longest), end):
-                found = get(stretch[start:end])
-                if found:
-                    total += weight[start] * found[1]
-                    sums.append(total)
-                    edges.append((start, (found[0],)))
-            char = stretch[end - 1]
-            if char not in self.single:
-                data = char.encode("utf-8", "surrogatepass")
-                total += weight[end - 1] * self.byte_weight ** len(data)
-                sums.append(total)
-                edges.append((end - 1, tuple(self.bytes_at[b] for b in data)))
-            weight[end] = total
-            ends.append((sums, edges))
-            if total < 1e-200:  # only ratios matter: rescale what later positions can reach
-                for i in range(max(0, end - longest), end + 1):
-                    weight[i] /= total
-        at, parts = size, []
+    def edges(self, stretch: str, end: int) -> Iterator[tuple[int, tuple[int, ...], float]]:
+        """The ways to reach position ``end`` by one step: where it starts, its
+        piece ids and their weight."""
+        for start in range(max(0, end - self.longest), end):
+            found = self.pieces.get(stretch[start:end])
+            if found:
+                yield start, (found[0],), found[1]
+        char = stretch[end - 1]
+        if char not in self.single:
+            data = char.encode("utf-8", "surrogatepass")
+            yield end - 1, tuple(self.bytes_at[b] for b in data), self.byte_weight ** len(data)
+
+    def alone(self, stretch: str, draw) -> np.ndarray:
+        """One segmentation of one stretch, by uniform draws.
+
+        Only one number a position is kept, the logarithm of the weight of all
+        ways to reach it; the way back looks the steps up again. So a stretch of
+        millions of characters takes a few bytes for each.
+        """
+        logs = array("d", [0.0])
+
+        def ways(end: int) -> tuple[list, list[float], float]:
+            found = list(self.edges(stretch, end))
+            top = max(logs[start] for start, _, _ in found)
+            return found, list(accumulate(math.exp(logs[start] - top) * weight for start, _, weight in found)), top
+
+        for end in range(1, len(stretch) + 1):
+            _, sums, top = ways(end)
+            logs.append(top + math.log(sums[-1]))
+        at, back = len(stretch), array("i")
         while at:
-            sums, edges = ends[at]
-            at, ids = edges[min(bisect(sums, draw() * sums[-1]), len(edges) - 1)]
-            parts.append(ids)
-        return [i for ids in reversed(parts) for i in ids]
+            found, sums, _ = ways(at)
+            at, ids, _ = found[min(bisect(sums, draw() * sums[-1]), len(found) - 1)]
+            back.extend(reversed(ids))
+        return np.array(back, np.int32)[::-1]
 
     def forward(self, stretches: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Forward filtering of many stretches: where each begins among all
@@ -184,18 +200,33 @@ class Segmenter:
         return begins, sizes, sums, ids
 
     def sample(self, texts: list[str], keys: list) -> list[np.ndarray]:
-        """Piece ids of every text, each drawn by a generator seeded with its key."""
-        found = [STRETCH.findall(t) for t in texts]
-        out: list[np.ndarray] = []
-        first = 0
-        while first < len(texts):  # as many texts at a time as BLOCK stretches hold
-            last, size = first, 0
-            while last < len(texts) and (size == 0 or size + len(found[last]) <= BLOCK_STRETCHES):
-                size += len(found[last])
-                last += 1
-            out += self._block(found[first:last], keys[first:last])
-            first = last
-        return out
+        """Piece ids of every text, each drawn by generators seeded with its key.
+
+        Long texts are cut into parts, and each part has its own generator; so a long text is never in the lattice at once, and its draws
+        do not depend on the texts beside it.
+        """
+        out: list[list[np.ndarray]] = [[] for _ in texts]
+        block: list[tuple[int, tuple, list[str]]] = []
+        distinct: set[str] = set()
+        stretches = chars = 0
+        for i, (text, key) in enumerate(zip(texts, keys)):
+            for number, chunk in enumerate(PART.findall(text) if len(text) > PART_CHARS else [text]):
+                part = STRETCH.findall(chunk)
+                block.append((i, (key, number) if number else key, part))
+                new = set(part) - distinct
+                distinct |= new
+                chars += sum(map(len, new))
+                stretches += len(part)
+                if stretches >= BLOCK_STRETCHES or chars >= BLOCK_CHARS:
+                    self._sample_block(block, out)
+                    block, distinct, stretches, chars = [], set(), 0, 0
+        self._sample_block(block, out)
+        return [parts[0] if len(parts) == 1 else np.concatenate(parts or [np.empty(0, np.int32)]) for parts in out]
+
+    def _sample_block(self, block: list[tuple[int, tuple, list[str]]], out: list[list[np.ndarray]]) -> None:
+        ids = self._block([part for _, _, part in block], [key for _, key, _ in block])
+        for (i, _, _), own in zip(block, ids):
+            out[i].append(own)
 
     def _block(self, texts: list[list[str]], keys: list) -> list[np.ndarray]:
         seeds = [np.random.PCG64(xxhash.xxh64_intdigest(repr(k).encode())) for k in keys]
@@ -252,20 +283,15 @@ def decoder(pieces: dict[str, int], bytes_at: list[int], size: int) -> list[byte
     return table
 
 
-def piece_column(key: Column, text: Column, model: str, sharpness: float) -> Column:
-    """Sampled piece ids of a text column; NULL for NULL."""
-    vocabulary = read_pieces(model)  # read once, here; tasks need no file
-
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        segmenter = Segmenter(*vocabulary, sharpness)
-        for keys, texts in batches:
-            there = texts.notna()
-            ids = pd.Series([None] * len(texts), dtype=object)
-            ids[there.to_numpy()] = pd.Series(segmenter.sample(texts[there].tolist(), keys[there].tolist()), dtype=object).to_numpy()
-            yield ids
-
-    return encode(key.cast("string"), text)
+def spells(ids: np.ndarray, table: list[bytes], text: str) -> bool:
+    """Whether piece ids decode to ``text``, compared a stretch at a time."""
+    at, data = 0, text.encode("utf-8", "surrogatepass")
+    for first in range(0, len(ids), DECODED_IDS):
+        part = b"".join([table[i] for i in ids[first:first + DECODED_IDS].tolist()])
+        if not data.startswith(part, at):
+            return False
+        at += len(part)
+    return at == len(data)
 
 
 def text_column(ids: Column, model: str) -> Column:
@@ -293,12 +319,37 @@ def encoded(docs: DataFrame, model: str | None = None, sharpness: float = 2.0, i
     ``pieces`` are the sampled ids and ``lossless`` says whether they decode to
     the very same text. A NULL text has NULL pieces, none in number, and is
     lossless; an empty text has an empty list. Other columns are ignored.
+
+    Tasks take a few texts at a time from each batch and hand their pieces on at
+    once, so their memory follows the longest text, not the batch.
     """
-    model = model or default_model()
-    ids = docs.select(F.col(id_col), F.col(text_col).alias("_text"),
-                      piece_column(F.col(id_col), F.col(text_col), model, sharpness).alias("pieces"))
-    same = text_column(F.col("pieces"), model).eqNullSafe(F.col("_text"))
-    return ids.select(id_col, "pieces", F.coalesce(F.size("pieces"), F.lit(0)).alias("n_pieces"), same.alias("lossless"))
+    vocabulary = read_pieces(model or default_model())  # read once, here; tasks need no file
+    size = len(vocabulary[2])
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        segmenter, table = Segmenter(*vocabulary, sharpness), decoder(*vocabulary[:2], size)
+        for batch in batches:
+            lengths = pc.fill_null(pc.binary_length(batch.column(2)), 0).to_numpy(zero_copy_only=False)
+            groups = np.cumsum(lengths) // TOGETHER_BYTES
+            edges = [0, *(np.flatnonzero(np.diff(groups)) + 1).tolist(), len(lengths)]
+            for first, last in zip(edges, edges[1:]):
+                rows = batch.slice(first, last - first)
+                keys, texts = rows.column(1).to_pylist(), rows.column(2).to_pylist()
+                there = [i for i, t in enumerate(texts) if t is not None]
+                ids: list = [None] * len(texts)
+                for i, own in zip(there, segmenter.sample([texts[i] for i in there], [keys[i] for i in there])):
+                    ids[i] = own
+                yield pa.RecordBatch.from_arrays([
+                    rows.column(0),
+                    pa.array(ids, pa.list_(pa.int32())),
+                    pa.array([0 if own is None else len(own) for own in ids], pa.int32()),
+                    pa.array([own is None or spells(own, table, t) for own, t in zip(ids, texts)]),
+                ], names=[id_col, "pieces", "n_pieces", "lossless"])
+
+    key = F.col(id_col)
+    schema = StructType([StructField(id_col, docs.schema[id_col].dataType), StructField("pieces", ArrayType(IntegerType())),
+                         StructField("n_pieces", IntegerType()), StructField("lossless", BooleanType())])
+    return docs.select(key, key.cast("string").alias("_key"), F.col(text_col).alias("_text")).mapInArrow(encode, schema)
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
