@@ -29,11 +29,11 @@ def searched(symbols: list[int]) -> tuple[int, str]:
 
 
 def test_edits_are_the_cheapest_and_first_in_order():
-    rng = random.Random(5)
+    rng, tables = random.Random(5), cr.Tables()
     for _ in range(4000):
         weights = rng.choice(([1] * 9, [1, 1, 9, 9, 0, 0, 2, 2, 1]))
         symbols = rng.choices(range(9), weights, k=rng.randint(0, 14))
-        assert cr.tables().cheapest(symbols) == searched(symbols), symbols
+        assert tables.cheapest(symbols) == searched(symbols), symbols
 
 
 def turn(number, role, text):
@@ -43,7 +43,7 @@ def turn(number, role, text):
 def test_faults_and_repaired_turns():
     # made up for the test
     found = cr.repair([turn(None, "tool", "Odd."), turn(2, "system", "Be kind. "), turn(3, "user", "Hi!"), turn(3, "user", "Hi!"),
-                       turn(5, "assistant", "\t\n"), turn(6, "user", "and so"), turn(7, None, "Yes.")])
+                       turn(5, "assistant", "\t\n"), turn(6, "user", "and so"), turn(7, None, "Yes.")], cr.Tables())
     assert (found["gaps"], found["blank"], found["duplicate"], found["truncated"], found["illegal"]) == (1, 1, 1, 1, 3)
     assert (found["cost"], found["audit"]) == (9, "DKKDDDR")
     assert [(t["role"], t["text"]) for t in found["turns"]] == [("system", "Be kind. "), ("user", "Hi!"), ("assistant", "Yes.")]

@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator, Sequence
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -126,10 +125,7 @@ class Tables:
         return cost, "".join(made)
 
 
-tables = cache(Tables)
-
-
-def repair(turns: list[dict]) -> dict:
+def repair(turns: list[dict], tables: Tables) -> dict:
     """Faults, cheapest edits and repaired turns of one conversation, given as
     its turns in order."""
     seen, symbols, faults = set(), [], {"blank": 0, "duplicate": 0, "truncated": 0}
@@ -142,7 +138,7 @@ def repair(turns: list[dict]) -> dict:
             faults[fault] += 1
         symbols.append(MUST_GO if fault in ("blank", "duplicate") else
                        INITIALS.get(initial, UNKNOWN_ROLE) + CUT_OFF * (fault == "truncated"))
-    cost, audit = tables().cheapest(symbols)
+    cost, audit = tables.cheapest(symbols)
 
     repaired, state, left = [], EMPTY, iter(turns)
     for edit in audit:
@@ -179,8 +175,9 @@ def repaired_conversations(turns: DataFrame) -> DataFrame:
                         [StructField("audit", StringType()), StructField("turns", ArrayType(said))])
 
     def repair_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = Tables()
         for batch in batches:
-            found = [repair(said.as_py()) for said in batch.column(1)]
+            found = [repair(said.as_py(), tables) for said in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0)] + [pa.array([f[c] for f in found], pa.int64()) for c in COUNTS] +
                 [pa.array([f["audit"] for f in found], pa.string()),
