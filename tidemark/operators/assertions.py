@@ -159,7 +159,11 @@ def run_assertions(spark: SparkSession, tables: dict[str, DataFrame], rules: Dat
 
 
 class AssertionFailure(RuntimeError):
-    """Raised when an error-severity rule fails."""
+    """Raised when error-severity rules fail; ``errors`` is their number."""
+
+    def __init__(self, message: str, errors: int):
+        super().__init__(message)
+        self.errors = errors
 
 
 def enforce(report: DataFrame) -> DataFrame:
@@ -168,5 +172,5 @@ def enforce(report: DataFrame) -> DataFrame:
     failed = report.filter(F.col("status") == "fail").select("rule_id").collect()
     if failed:
         ids = ", ".join(str(r.rule_id) for r in sorted(failed, key=lambda r: r.rule_id))
-        raise AssertionFailure(f"{len(failed)} error-severity rules failed: {ids}")
+        raise AssertionFailure(f"{len(failed)} error-severity rules failed: {ids}", len(failed))
     return report

@@ -8,7 +8,7 @@ is left out, since no single row can be trusted for it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.money import to_money
@@ -99,6 +99,14 @@ def guarded_batch(staged: DataFrame, key: str = "product_id", by: str = "extract
     return grouped.filter(F.col("lo").eqNullSafe(F.col("hi"))).select(by, key, "lo.*").select(*staged.columns)
 
 
+def marked_batch(staged: DataFrame, key: str = "product_id", by: str = "extract_date") -> DataFrame:
+    """The different rows of each day with ``repeated``, true where their key has
+    several: those where it is false are the :func:`guarded_batch`, the others are
+    set aside. One shuffle on ``(by, key)`` serves both steps."""
+    rows = staged.repartition(by, key).distinct()
+    return rows.withColumn("repeated", F.count(F.lit(1)).over(Window.partitionBy(by, key)) > 1)
+
+
 def repeated_keys(staged: DataFrame, key: str = "product_id", by: str = "extract_date") -> DataFrame:
     """Per ``(by, key)`` with more than one row: ``n_rows``, ``n_distinct``
     (distinct whole rows) and ``conflicting`` (``n_distinct > 1``).

@@ -13,7 +13,11 @@ from tidemark.operators.assertions import single_current
 
 
 class GateFailure(RuntimeError):
-    """Raised once when any gate check is an error."""
+    """Raised when the quality gate has errors; ``errors`` is their number."""
+
+    def __init__(self, message: str, errors: int):
+        super().__init__(message)
+        self.errors = errors
 
 
 def quality_gate(dim: DataFrame, key: str = "product_id", warn_below: int = 100,
@@ -74,5 +78,5 @@ def enforce(report: DataFrame) -> list:
     if errors:
         warnings = sum(1 for r in rows if r.status == "warning")
         raise GateFailure(f"quality gate failed with {len(errors)} errors ({', '.join(errors)}) "
-                          f"and {warnings} warnings")
+                          f"and {warnings} warnings", len(errors))
     return rows

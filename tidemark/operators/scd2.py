@@ -20,10 +20,9 @@ is open. Rules:
 
 Two ways to compute it, with equal results:
 
-* :func:`apply_batch` is one daily run: it merges one batch into the stored
-  dimension with one full outer join against the current versions only (the
-  closed history passes through). The daily job writes each run's result as a
-  new table.
+* :func:`merge_batch` is one daily run: it merges one batch into the open
+  versions with one full outer join and says which versions it leaves open,
+  which it closes and which rows it refuses. The closed history takes no part.
 * :func:`rebuild` replays many batches at once: one shuffle on the product key,
   then each product's dated rows are folded in date order with Spark's
   ``aggregate`` higher-order function. Its work per product is bounded by the
@@ -45,6 +44,7 @@ DIMENSION_COLUMNS = (
     "updated_at", "valid_from", "valid_to", "is_current", "uniq_id",
 )
 INSERT, UPDATE, NO_CHANGE = "INSERT", "UPDATE", "NO_CHANGE"
+OPEN, CLOSED, REFUSED = "open", "closed", "refused"
 
 
 @dataclass(frozen=True)
@@ -159,21 +159,30 @@ def upsert(target: DataFrame, updates: DataFrame, key: str | list[str]) -> DataF
     return kept.unionByName(updates, allowMissingColumns=True)
 
 
-def apply_batch(target: DataFrame | None, batch: DataFrame, spec: HistorySpec = PRODUCT_SPEC) -> DataFrame:
-    """One daily run of the dimension: the initial load when there is no target
-    yet, otherwise the batch merged into the current versions.
-
-    One full outer join of the batch with the current versions on the key (a
-    single shuffle); each joined row emits the rows it leaves in the table
-    through ``inline``: the current version unchanged, or closed plus the new
-    version for an accepted UPDATE, or the new version for an accepted INSERT.
-    The closed history is passed through untouched. The result equals
-    :func:`changeset` merged into the target by surrogate key.
+def first_batch(batch: DataFrame, spec: HistorySpec = PRODUCT_SPEC) -> DataFrame:
+    """The first run in the form of :func:`merge_batch`: the initial load, and
+    products without a ``created_at`` refused."""
+    opened = initial_load(batch, spec).withColumns({"part": F.lit(OPEN), "reason": F.lit(None).cast("string")})
+    refused = refused_rows(batch.filter(F.col(spec.created).isNull()), "null_created_at", spec)
+    return opened.unionByName(refused)
+
+
+def refused_rows(batch: DataFrame, reason: str, spec: HistorySpec = PRODUCT_SPEC) -> DataFrame:
+    """Batch rows that a run must not use, in the form of :func:`merge_batch`."""
+    rows = _version_select(batch, spec, F.lit(None).cast("timestamp_ntz"), F.lit(None), F.lit(None).cast("boolean"))
+    return rows.withColumns({"part": F.lit(REFUSED), "reason": F.lit(reason)})
+
+
+def merge_batch(current: DataFrame, batch: DataFrame, spec: HistorySpec = PRODUCT_SPEC) -> DataFrame:
+    """What one daily run makes of the open versions and a batch: the columns of
+    ``current`` with ``part`` and ``reason``.
+
+    ``part`` is 'open' for versions open after the run, 'closed' for those it
+    ended and 'refused' for batch rows that the timestamp guards refuse, whose
+    ``reason`` is 'null_updated_at' or 'not_after_current' and whose version
+    columns are NULL. One full outer join on the key (a single shuffle); each
+    joined row emits the rows it leaves through ``inline``.
     """
-    if target is None:
-        return initial_load(batch, spec)
-    history = target.filter(~F.col("is_current"))
-    current = current_rows(target)
     cols = current.columns
     types = dict(current.dtypes)
     cur = current.select(F.col(spec.key).alias("__key"), F.struct(*cols).alias("current"))
@@ -188,34 +197,45 @@ def apply_batch(target: DataFrame | None, batch: DataFrame, spec: HistorySpec =
     change = (F.when(~has_current, F.lit(INSERT))
                .when(any_differs(new, old, spec), F.lit(UPDATE))
                .otherwise(F.lit(NO_CHANGE)))
-    refused = updated.isNull() | ((change == UPDATE) & (updated <= F.col("current")["valid_from"]))
-    accepted = in_batch & (change != NO_CHANGE) & ~refused
+    reason = (F.when(~in_batch | (change == NO_CHANGE), F.lit(None).cast("string"))
+               .when(updated.isNull(), F.lit("null_updated_at"))
+               .when((change == UPDATE) & (updated <= F.col("current")["valid_from"]), F.lit("not_after_current")))
+    accepted = in_batch & (change != NO_CHANGE) & reason.isNull()
+    batch_cols = set(batch.columns)
 
-    def field(c: str, value):
-        return value.cast(types[c]).alias(c)
+    def row(part: str, why, values: dict, otherwise):
+        return F.struct(*[(values[c] if c in values else otherwise(c)).cast(types[c]).alias(c) for c in cols],
+                        F.lit(part).alias("part"), why.alias("reason"))
 
-    batch_cols = set(batch.columns)
-    opened = F.struct(*[
-        field(c, surrogate_key(F.col(f"__b_{spec.key}"), updated)) if c == "surrogate_key"
-        else field(c, updated) if c == "valid_from"
-        else field(c, F.lit(None)) if c == "valid_to"
-        else field(c, F.lit(True)) if c == "is_current"
-        else field(c, F.col(f"__b_{c}")) if c in batch_cols
-        else field(c, F.lit(None))
-        for c in cols])
-    closed = F.struct(*[
-        field(c, updated) if c == "valid_to"
-        else field(c, F.lit(False)) if c == "is_current"
-        else field(c, F.col("current")[c])
-        for c in cols])
-    kept = F.struct(*[field(c, F.col("current")[c]) for c in cols])
+    def of_current(c: str):
+        return F.col("current")[c]
+
+    def of_batch(c: str):
+        return F.col(f"__b_{c}") if c in batch_cols else F.lit(None)
+
+    none = F.lit(None)
+    opened = {"surrogate_key": surrogate_key(F.col(f"__b_{spec.key}"), updated), "valid_from": updated,
+              "valid_to": none, "is_current": F.lit(True)}
     emitted = F.array(
-        F.when(has_current & ~accepted, kept),
-        F.when(has_current & accepted, closed),
-        F.when(accepted, opened),
+        F.when(has_current & ~accepted, row(OPEN, none.cast("string"), {}, of_current)),
+        F.when(has_current & accepted, row(CLOSED, none.cast("string"),
+                                           {"valid_to": updated, "is_current": F.lit(False)}, of_current)),
+        F.when(accepted, row(OPEN, none.cast("string"), opened, of_batch)),
+        F.when(reason.isNotNull(), row(REFUSED, reason, dict.fromkeys(opened, none), of_batch)),
     )
-    merged = joined.select(F.inline(F.filter(emitted, lambda r: r.isNotNull())))
-    return history.unionByName(merged)
+    return joined.select(F.inline(F.filter(emitted, lambda r: r.isNotNull())))
+
+
+def apply_batch(target: DataFrame | None, batch: DataFrame, spec: HistorySpec = PRODUCT_SPEC) -> DataFrame:
+    """One daily run of the whole dimension: the initial load when there is no
+    target yet, otherwise the batch merged into the current versions by
+    :func:`merge_batch`. The closed history is passed through untouched. The
+    result equals :func:`changeset` merged into the target by surrogate key.
+    """
+    if target is None:
+        return initial_load(batch, spec)
+    merged = merge_batch(current_rows(target), batch, spec).filter(F.col("part") != REFUSED)
+    return target.filter(~F.col("is_current")).unionByName(merged.drop("part", "reason"))
 
 
 # ---------------------------------------------------------------- rebuild

@@ -1,89 +1,137 @@
 """The daily history runs, replayed date by date.
 
-Each run merges one date's guarded batch into the dimension (or the snapshot)
-and writes the result as a new complete table. The step is recorded in a
-:class:`~tidemark.sources.tables.StepLog` only after the table is fully written,
-so a stopped replay restarts where it stopped and a finished date is never
-applied twice.
+Each run merges one date's guarded batch into the dimension (or the snapshot).
+The step is recorded in a :class:`~tidemark.sources.tables.StepLog` only after all
+it writes is complete, so a stopped replay restarts where it stopped and a
+finished date is never applied twice.
+
+A run of the dimension writes one folder: the versions open after it, those it
+closed and the rows it refused. The dimension is the open versions of the last
+run and the closed ones of all runs, so closed history is written once and never
+copied, and each earlier state stays readable.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import scd2, snapshot
+from tidemark.operators import cleaning, scd2, snapshot
 from tidemark.plans.context import Catalog
 from tidemark.sources.tables import StepLog, write_version
 
+# What a run of the dimension writes, one folder for each part.
+RUN_SCHEMA = (
+    "surrogate_key string, product_id bigint, title string, category string, brand string, price decimal(10,2), "
+    "description string, url string, availability string, currency string, created_at timestamp_ntz, "
+    "updated_at timestamp_ntz, valid_from timestamp_ntz, valid_to timestamp_ntz, is_current boolean, uniq_id string, "
+    "reason string, part string")
+REFUSED_COLUMNS = ("product_id", "reason", "title", "category", "brand", "price", "description", "url", "availability",
+                   "currency", "created_at", "updated_at", "uniq_id")
+
+
+@dataclass(frozen=True)
+class Dimension:
+    """The dimension as the last of ``runs`` left it; ``runs`` are the folders
+    that all runs so far wrote, in order."""
+
+    spark: SparkSession
+    runs: tuple[str, ...] = ()
+
+    def _part(self, runs: tuple[str, ...], part: str) -> DataFrame:
+        base = runs[0].rsplit("/", 1)[0]
+        rows = self.spark.read.schema(RUN_SCHEMA).option("basePath", base).parquet(*runs)
+        return rows.filter(F.col("part") == part)
+
+    def open_versions(self) -> DataFrame:
+        return self._part(self.runs[-1:], scd2.OPEN).select(*scd2.DIMENSION_COLUMNS)
+
+    def closed_by_last_run(self) -> DataFrame:
+        return self._part(self.runs[-1:], scd2.CLOSED).select(*scd2.DIMENSION_COLUMNS)
+
+    def refused(self) -> DataFrame:
+        """Rows that the last run refused, with the reason."""
+        return self._part(self.runs[-1:], scd2.REFUSED).select(*REFUSED_COLUMNS)
+
+    def table(self) -> DataFrame:
+        closed = self._part(self.runs, scd2.CLOSED).select(*scd2.DIMENSION_COLUMNS)
+        return closed.unionByName(self.open_versions())
+
+    def after(self, batch: DataFrame, root: str) -> str:
+        """Write the run of a :func:`~tidemark.operators.cleaning.marked_batch` that
+        follows; return its folder. Rows of repeated products are refused."""
+        fit = batch.filter(~F.col("repeated"))
+        merged = scd2.merge_batch(self.open_versions(), fit) if self.runs else scd2.first_batch(fit)
+        repeated = scd2.refused_rows(batch.filter("repeated"), "repeated_product")
+        return write_version(merged.unionByName(repeated), f"{root}/dimension", ["part"], "run=")
+
+
+def from_table(spark: SparkSession, table: DataFrame, root: str) -> str:
+    """Write a whole dimension as the first run's folder; return it."""
+    part = F.when(F.col("is_current"), scd2.OPEN).otherwise(scd2.CLOSED)
+    return write_version(table.withColumns({"part": part, "reason": F.lit(None).cast("string")}), f"{root}/dimension",
+                         ["part"], "run=")
+
 
-def _staged_batches(catalog: Catalog, root: str, until=None) -> DataFrame:
-    """All guarded batches of the replay, computed in one job and written
-    partitioned by date (recorded, so a restart reuses them); each run then
-    reads its own date's partition only."""
+def _marked_batches(catalog: Catalog, root: str, until=None) -> DataFrame:
+    """All batches of a replay, computed in one job and written partitioned by
+    date (recorded, so a restart reuses them); each run then reads its own date's
+    partition only."""
     log = StepLog(catalog.spark, root)
     key = str(until or catalog.last_date)
-    done = log.get(key, "guarded_batches")
-    if not done:
-        path = write_version(catalog.guarded(until=until), f"{root}/guarded", partition_by=["extract_date"])
-        log.put(key, "guarded_batches", {"path": path})
-        done = log.get(key, "guarded_batches")
-    return catalog.spark.read.parquet(done["path"])
-
-
-def read_dimension(spark, path: str) -> DataFrame:
-    """A dimension table written partitioned by ``is_current`` (the partition
-    value reads back as text, so it is cast back to boolean; filters on it
-    still prune partitions)."""
-    df = spark.read.parquet(path)
-    return df.withColumn("is_current", F.col("is_current").cast("boolean")).select(*scd2.DIMENSION_COLUMNS)
-
-
-def _replay(catalog: Catalog, root: str, step: str, apply, until=None, start_path: str | None = None,
-            dates=None, partition_by: list[str] | None = None, reader=None) -> str | None:
-    spark = catalog.spark
-    reader = reader or (lambda s, p: s.read.parquet(p))
-    log = StepLog(spark, root)
-    path = start_path
-    batches = None
-    for date, run_ts in catalog.runs:
-        if until is not None and date > until:
-            break
-        if dates is not None and date not in dates:
-            continue
-        done = log.get(str(date), step)
-        if done:
-            path = done["path"]
-            continue
-        previous = reader(spark, path) if path else None
-        if batches is None:
-            batches = _staged_batches(catalog, root, until)
-        batch = batches.filter(F.col("extract_date") == F.lit(date))
-        result = apply(previous, batch, run_ts)
-        path = write_version(result, f"{root}/{step}", partition_by=partition_by)
-        log.put(str(date), step, {"path": path})
-    return path
-
-
-def _dimension_step(previous, batch: DataFrame, run_ts) -> DataFrame:
-    return scd2.apply_batch(previous, batch)
-
-
-def _snapshot_step(previous, batch: DataFrame, run_ts) -> DataFrame:
-    return snapshot.apply_batch(previous, snapshot.snapshot_batch(batch), run_ts)
+    if not log.get(key, "batches"):
+        staged = catalog.staged()
+        if until is not None:
+            staged = staged.filter(F.col("extract_date") <= F.lit(until))
+        log.put(key, "batches", {"path": write_version(cleaning.marked_batch(staged), f"{root}/batches",
+                                                       partition_by=["extract_date"])})
+    return catalog.spark.read.parquet(log.get(key, "batches")["path"])
+
+
+def _dates(catalog: Catalog, until, dates) -> list:
+    return [(d, ts) for d, ts in catalog.runs if (until is None or d <= until) and (dates is None or d in dates)]
+
+
+def dimension_runs(catalog: Catalog, root: str, until=None, dates=None) -> list[tuple]:
+    """Apply every date's batch (or those of ``dates``) to the dimension in date
+    order; returns ``(date, Dimension)`` after each run."""
+    log, states, batches = StepLog(catalog.spark, root), [], None
+    state = Dimension(catalog.spark)
+    for date, _ in _dates(catalog, until, dates):
+        done = log.get(str(date), "dimension")
+        if not done:
+            batches = batches or _marked_batches(catalog, root, until)
+            log.put(str(date), "dimension", {"path": state.after(batches.filter(F.col("extract_date") == F.lit(date)), root)})
+            done = log.get(str(date), "dimension")
+        state = Dimension(catalog.spark, (*state.runs, done["path"]))
+        states.append((date, state))
+    return states
+
+
+def snapshot_runs(catalog: Catalog, root: str, until=None) -> list[tuple]:
+    """Apply every date's batch to the snapshot in date order; returns
+    ``(date, snapshot)`` after each run, each a table of its own."""
+    spark, log, states, batches, before = catalog.spark, StepLog(catalog.spark, root), [], None, None
+    for date, run_ts in _dates(catalog, until, None):
+        done = log.get(str(date), "snapshot")
+        if not done:
+            batches = batches or _marked_batches(catalog, root, until)
+            batch = batches.filter((F.col("extract_date") == F.lit(date)) & ~F.col("repeated"))
+            result = snapshot.apply_batch(before, snapshot.snapshot_batch(batch), run_ts)
+            log.put(str(date), "snapshot", {"path": write_version(result, f"{root}/snapshot")})
+            done = log.get(str(date), "snapshot")
+        before = spark.read.parquet(done["path"])
+        states.append((date, before))
+    return states
 
 
 def replay_dimension(catalog: Catalog, root: str, until=None) -> DataFrame:
-    """Apply every date's batch to the dimension in date order; return the
-    last run's table. Each run's table is partitioned by ``is_current``, so the
-    next run reads only the current versions for its join."""
-    path = _replay(catalog, root, "dimension", _dimension_step, until, partition_by=["is_current"],
-                   reader=read_dimension)
-    return read_dimension(catalog.spark, path)
+    """The dimension after all daily runs."""
+    return dimension_runs(catalog, root, until)[-1][1].table()
 
 
 def replay_snapshot(catalog: Catalog, root: str, until=None) -> DataFrame:
-    """Apply every date's batch to the snapshot in date order; return the last
-    run's table."""
-    path = _replay(catalog, root, "snapshot", _snapshot_step, until)
-    return catalog.spark.read.parquet(path)
+    """The snapshot after all daily runs."""
+    return snapshot_runs(catalog, root, until)[-1][1]

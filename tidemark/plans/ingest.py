@@ -23,6 +23,8 @@ class LoadMismatch(RuntimeError):
 class MissingExtract(RuntimeError):
     """Raised when a run date has no incoming file."""
 
+    errors = 1
+
 
 def parsed_text(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of every incoming file as text bound by header name."""

@@ -10,20 +10,22 @@ job's :class:`~tidemark.sources.tables.StepLog` only when they are complete, so:
   state as an uninterrupted run;
 * running a finished day again changes nothing;
 * no reader sees a partly written table: readers go through the step records.
+
+:mod:`tidemark.plans.schedule` runs the same steps so that a failure stops the day.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import assertions, cleaning, gate, scd2, snapshot
+from tidemark.operators import assertions, cleaning, gate, snapshot
 from tidemark.plans.context import Catalog
-from tidemark.plans.daily import read_dimension
-from tidemark.plans.ingest import incoming_dates, ingest_day
+from tidemark.plans.daily import Dimension, from_table
+from tidemark.plans.ingest import MissingExtract, incoming_dates, ingest_day, missing_dates
 from tidemark.sources.tables import StepLog, copy_tables, new_folder, write_version
 
 STEPS = ("load", "transform", "test", "snapshot", "validate", "backup")
@@ -35,7 +37,11 @@ class StopRequested(RuntimeError):
 
 @dataclass
 class DailyJob:
-    """The daily job over one catalog folder, keeping its tables under ``root``."""
+    """The daily job over one catalog folder, keeping its tables under ``root``.
+
+    Each step is a method of its name that takes the date and does nothing if its
+    record exists.
+    """
 
     spark: SparkSession
     catalog: Catalog
@@ -49,98 +55,115 @@ class DailyJob:
         rec = self.log.get(str(date), step)
         return rec.get("path") if rec else None
 
+    def _table(self, date, step: str) -> DataFrame:
+        return self.spark.read.parquet(self._path(date, step))
+
     def seed(self) -> None:
         """The starting dimension and snapshot: the histories after the last
         loaded extract date, written once."""
         cat = self.catalog
         key = str(cat.last_date)
         if not self.log.get(key, "seed"):
-            dim_path = write_version(cat.dimension(), f"{self.root}/dimension", ["is_current"])
-            snap_path = write_version(cat.snapshot(), f"{self.root}/snapshot")
-            self.log.put(key, "seed", {"dimension": dim_path, "snapshot": snap_path})
-
-    def state(self, before_date) -> tuple[str, str]:
-        """Paths of the dimension and snapshot as they stood before ``before_date``."""
-        dim = snap = None
-        seed = self.log.get(str(self.catalog.last_date), "seed")
-        if seed:
-            dim, snap = seed["dimension"], seed["snapshot"]
-        for d in self.dates():
-            if d >= before_date:
-                break
-            dim = self._path(d, "transform") or dim
-            snap = self._path(d, "snapshot") or snap
-        return dim, snap
+            self.log.put(key, "seed", {"dimension": from_table(self.spark, cat.dimension(), self.root),
+                                       "snapshot": write_version(cat.snapshot(), f"{self.root}/snapshot")})
+
+    def _days(self, until) -> list:
+        """The days after the last loaded extract date, up to ``until``."""
+        last = self.catalog.last_date
+        return [last + timedelta(days=i) for i in range(1, (until - last).days + 1)]
+
+    def dimension(self, date) -> Dimension:
+        """The dimension as it stood at the end of ``date``."""
+        seed = self.log.get(str(self.catalog.last_date), "seed")["dimension"]
+        runs = [self._path(d, "transform") for d in self._days(date)]
+        return Dimension(self.spark, (seed, *[r for r in runs if r]))
+
+    def snapshot_table(self, date) -> DataFrame:
+        """The snapshot as it stood at the end of ``date``."""
+        path = self.log.get(str(self.catalog.last_date), "seed")["snapshot"]
+        for d in self._days(date):
+            path = self._path(d, "snapshot") or path
+        return self.spark.read.parquet(path)
 
     def dates(self) -> list:
         if self._dates is None:
             self._dates = incoming_dates(self.catalog.extract_files)
         return self._dates
 
-    def run_day(self, date, stop_after: str | None = None) -> None:
-        spark, log, key = self.spark, self.log, str(date)
-        dim_path, snap_path = self.state(date)
-
-        def finish(step: str):
-            if stop_after == step:
-                raise StopRequested(f"stopped after {step} of {key}")
-
-        load = ingest_day(spark, self.catalog.extract_files, date, self.root, log)
-        finish("load")
-        raw = spark.read.parquet(load["path"])
-        # not taken from the rows: accepted files may hold none
-        run_ts = datetime.fromisoformat(load["loaded_at"])
-
-        if not log.get(key, "transform"):
-            staged_path = write_version(cleaning.clean_products(raw), f"{self.root}/staging/{key}")
-            batch = cleaning.guarded_batch(spark.read.parquet(staged_path))
-            dim = scd2.apply_batch(read_dimension(spark, dim_path), batch)
-            log.put(key, "transform", {"path": write_version(dim, f"{self.root}/dimension", ["is_current"]),
-                                       "staging": staged_path})
-        finish("transform")
-        transform = log.get(key, "transform")
-        staged = spark.read.parquet(transform["staging"])
-        dim = read_dimension(spark, transform["path"])
-
-        if not log.get(key, "test"):
-            tables = {"raw": raw, "staging": staged, "dimension": dim}
-            report = assertions.run_assertions(spark, tables, self.catalog.quality_rules)
-            log.put(key, "test", {"path": write_version(report, f"{self.root}/assertions/{key}")})
-        finish("test")
-
-        if not log.get(key, "snapshot"):
-            batch = snapshot.snapshot_batch(cleaning.guarded_batch(staged))
-            snap = snapshot.apply_batch(spark.read.parquet(snap_path), batch, run_ts)
-            log.put(key, "snapshot", {"path": write_version(snap, f"{self.root}/snapshot")})
-        finish("snapshot")
-        snap = spark.read.parquet(self._path(date, "snapshot"))
-
-        if not log.get(key, "validate"):
-            report = gate.quality_gate(dim)
-            path = write_version(report, f"{self.root}/gate/{key}")
-            errors = spark.read.parquet(path).filter(F.col("status") == "error").count()
-            log.put(key, "validate", {"path": path, "errors": errors})
-        finish("validate")
-
-        if not log.get(key, "backup"):
-            errors = int(log.get(key, "validate")["errors"])
+    # -- steps
+
+    def load(self, date) -> None:
+        ingest_day(self.spark, self.catalog.extract_files, date, self.root, self.log)
+
+    def transform(self, date) -> None:
+        """Clean the day's raw rows and merge them into the dimension. The batch is
+        written once; the snapshot uses it too."""
+        key, read = str(date), self.spark.read.parquet
+        if not self.log.get(key, "transform"):
+            staged = write_version(cleaning.clean_products(self._table(date, "load")), f"{self.root}/staging/{key}")
+            batch = write_version(cleaning.marked_batch(read(staged)), f"{self.root}/batches/{key}")
+            run = self.dimension(date - timedelta(days=1)).after(read(batch), self.root)
+            self.log.put(key, "transform", {"path": run, "staging": staged, "batch": batch})
+
+    def staging(self, date) -> DataFrame:
+        return self.spark.read.parquet(self.log.get(str(date), "transform")["staging"])
+
+    def test(self, date) -> None:
+        key = str(date)
+        if not self.log.get(key, "test"):
+            tables = {"raw": self._table(date, "load"), "staging": self.staging(date),
+                      "dimension": self.dimension(date).table()}
+            report = assertions.run_assertions(self.spark, tables, self.catalog.quality_rules)
+            self.log.put(key, "test", {"path": write_version(report, f"{self.root}/assertions/{key}")})
+
+    def snapshot(self, date) -> None:
+        key = str(date)
+        if not self.log.get(key, "snapshot"):
+            batch = self.spark.read.parquet(self.log.get(key, "transform")["batch"]).filter(~F.col("repeated"))
+            # not taken from the rows: accepted files may hold none
+            run_ts = datetime.fromisoformat(self.log.get(key, "load")["loaded_at"])
+            snap = snapshot.apply_batch(self.snapshot_table(date - timedelta(days=1)), snapshot.snapshot_batch(batch), run_ts)
+            self.log.put(key, "snapshot", {"path": write_version(snap, f"{self.root}/snapshot")})
+
+    def validate(self, date) -> None:
+        key = str(date)
+        if not self.log.get(key, "validate"):
+            path = write_version(gate.quality_gate(self.dimension(date).table()), f"{self.root}/gate/{key}")
+            errors = self.spark.read.parquet(path).filter(F.col("status") == "error").count()
+            self.log.put(key, "validate", {"path": path, "errors": errors})
+
+    def backup(self, date) -> None:
+        key = str(date)
+        if not self.log.get(key, "backup"):
+            errors = int(self.log.get(key, "validate")["errors"])
             if errors == 0:
                 name = date.strftime("%Y%m%d")
-                copy_tables(spark, {"raw": raw, "staging": staged, "dimension": dim, "snapshot": snap},
+                copy_tables(self.spark, {"raw": self._table(date, "load"), "staging": self.staging(date),
+                                         "dimension": self.dimension(date).table(), "snapshot": self.snapshot_table(date)},
                             f"{self.root}/backups", name)
-                log.put(key, "backup", {"backup": name})
+                self.log.put(key, "backup", {"backup": name})
             else:
-                log.put(key, "backup", {"backup": None, "skipped": f"gate reported {errors} errors"})
-        finish("backup")
+                self.log.put(key, "backup", {"backup": None, "skipped": f"gate reported {errors} errors"})
+
+    # -- runs
+
+    def run_day(self, date, stop_after: str | None = None) -> None:
+        for step in STEPS:
+            getattr(self, step)(date)
+            if stop_after == step:
+                raise StopRequested(f"stopped after {step} of {date}")
 
     def run(self, stop_at: tuple | None = None) -> DataFrame:
         """Run every incoming date in order; ``stop_at = (date, step)`` stops
-        the job right after that step."""
+        the job right after that step. A day without files, counted from the last
+        loaded extract on, fails before anything runs."""
+        missing = missing_dates([self.catalog.last_date, *self.dates()])
+        if missing:
+            raise MissingExtract(f"no extract file for {', '.join(map(str, missing))}")
         self.seed()
         for d in self.dates():
             self.run_day(d, stop_at[1] if stop_at and stop_at[0] == d else None)
-        last = self.dates()[-1]
-        return read_dimension(self.spark, self._path(last, "transform"))
+        return self.dimension(self.dates()[-1]).table()
 
 
 def daily_run(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

@@ -51,12 +51,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def write_version(df: DataFrame, base: str, partition_by: list[str] | None = None) -> str:
+def write_version(df: DataFrame, base: str, partition_by: list[str] | None = None, prefix: str = "v-") -> str:
     """Write ``df`` to a new directory under ``base`` and return its path.
 
-    The directory name is unique, so nothing existing is overwritten.
+    The directory name is unique, so nothing existing is overwritten. With a
+    ``prefix`` such as ``run=``, several versions can be read as one table.
     """
-    path = f"{base.rstrip('/')}/v-{uuid.uuid4().hex[:16]}"
+    path = f"{base.rstrip('/')}/{prefix}{uuid.uuid4().hex[:16]}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
