@@ -8,6 +8,7 @@ import pytest
 from conftest import assert_same_rows, data_dir, duck
 from tidemark.plans import history as h
 from tidemark.plans import quality as q
+from tidemark.plans import sales
 
 PAIRS = {
     "latest_batches": (h.latest_batches, h.LATEST_BATCHES_SQL),
@@ -55,6 +56,8 @@ PAIRS = {
     "dimension_overlaps": (q.dimension_overlaps, q.DIMENSION_OVERLAPS_SQL),
     "dimension_gate": (q.dimension_gate, q.DIMENSION_GATE_SQL),
     "extract_profile": (q.extract_profile, q.EXTRACT_PROFILE_SQL),
+    "sales_around_changes": (sales.sales_around_changes, sales.SALES_AROUND_CHANGES_SQL),
+    "daily_stock_time": (sales.daily_stock_time, sales.DAILY_STOCK_TIME_SQL),
 }
 
 

@@ -44,7 +44,7 @@ DIMENSION_COLUMNS = (
     "updated_at", "valid_from", "valid_to", "is_current", "uniq_id",
 )
 INSERT, UPDATE, NO_CHANGE = "INSERT", "UPDATE", "NO_CHANGE"
-OPEN, CLOSED, REFUSED = "open", "closed", "refused"
+KEPT, OPENED, CLOSED, REFUSED = "kept", "opened", "closed", "refused"
 
 
 @dataclass(frozen=True)
@@ -162,7 +162,7 @@ def upsert(target: DataFrame, updates: DataFrame, key: str | list[str]) -> DataF
 def first_batch(batch: DataFrame, spec: HistorySpec = PRODUCT_SPEC) -> DataFrame:
     """The first run in the form of :func:`merge_batch`: the initial load, and
     products without a ``created_at`` refused."""
-    opened = initial_load(batch, spec).withColumns({"part": F.lit(OPEN), "reason": F.lit(None).cast("string")})
+    opened = initial_load(batch, spec).withColumns({"part": F.lit(OPENED), "reason": F.lit(None).cast("string")})
     refused = refused_rows(batch.filter(F.col(spec.created).isNull()), "null_created_at", spec)
     return opened.unionByName(refused)
 
@@ -177,8 +177,8 @@ def merge_batch(current: DataFrame, batch: DataFrame, spec: HistorySpec = PRODUC
     """What one daily run makes of the open versions and a batch: the columns of
     ``current`` with ``part`` and ``reason``.
 
-    ``part`` is 'open' for versions open after the run, 'closed' for those it
-    ended and 'refused' for batch rows that the timestamp guards refuse, whose
+    ``part`` is 'kept' or 'opened' for versions open after the run, 'closed' for
+    those it ended and 'refused' for batch rows that the timestamp guards refuse, whose
     ``reason`` is 'null_updated_at' or 'not_after_current' and whose version
     columns are NULL. One full outer join on the key (a single shuffle); each
     joined row emits the rows it leaves through ``inline``.
@@ -217,10 +217,10 @@ def merge_batch(current: DataFrame, batch: DataFrame, spec: HistorySpec = PRODUC
     opened = {"surrogate_key": surrogate_key(F.col(f"__b_{spec.key}"), updated), "valid_from": updated,
               "valid_to": none, "is_current": F.lit(True)}
     emitted = F.array(
-        F.when(has_current & ~accepted, row(OPEN, none.cast("string"), {}, of_current)),
+        F.when(has_current & ~accepted, row(KEPT, none.cast("string"), {}, of_current)),
         F.when(has_current & accepted, row(CLOSED, none.cast("string"),
                                            {"valid_to": updated, "is_current": F.lit(False)}, of_current)),
-        F.when(accepted, row(OPEN, none.cast("string"), opened, of_batch)),
+        F.when(accepted, row(OPENED, none.cast("string"), opened, of_batch)),
         F.when(reason.isNotNull(), row(REFUSED, reason, dict.fromkeys(opened, none), of_batch)),
     )
     return joined.select(F.inline(F.filter(emitted, lambda r: r.isNotNull())))

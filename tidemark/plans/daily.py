@@ -5,7 +5,7 @@ The step is recorded in a :class:`~tidemark.sources.tables.StepLog` only after a
 it writes is complete, so a stopped replay restarts where it stopped and a
 finished date is never applied twice.
 
-A run of the dimension writes one folder: the versions open after it, those it
+A run of the dimension writes one folder: the versions it kept, opened and
 closed and the rows it refused. The dimension is the open versions of the last
 run and the closed ones of all runs, so closed history is written once and never
 copied, and each earlier state stays readable.
@@ -40,16 +40,17 @@ class Dimension:
     spark: SparkSession
     runs: tuple[str, ...] = ()
 
-    def _part(self, runs: tuple[str, ...], part: str) -> DataFrame:
+    def _part(self, runs: tuple[str, ...], *parts: str) -> DataFrame:
         base = runs[0].rsplit("/", 1)[0]
         rows = self.spark.read.schema(RUN_SCHEMA).option("basePath", base).parquet(*runs)
-        return rows.filter(F.col("part") == part)
+        return rows.filter(F.col("part").isin(*parts))
 
     def open_versions(self) -> DataFrame:
-        return self._part(self.runs[-1:], scd2.OPEN).select(*scd2.DIMENSION_COLUMNS)
+        return self._part(self.runs[-1:], scd2.KEPT, scd2.OPENED).select(*scd2.DIMENSION_COLUMNS)
 
-    def closed_by_last_run(self) -> DataFrame:
-        return self._part(self.runs[-1:], scd2.CLOSED).select(*scd2.DIMENSION_COLUMNS)
+    def changed(self) -> DataFrame:
+        """Versions that the last run opened or closed, as it left them."""
+        return self._part(self.runs[-1:], scd2.OPENED, scd2.CLOSED).select(*scd2.DIMENSION_COLUMNS)
 
     def refused(self) -> DataFrame:
         """Rows that the last run refused, with the reason."""
@@ -70,7 +71,7 @@ class Dimension:
 
 def from_table(spark: SparkSession, table: DataFrame, root: str) -> str:
     """Write a whole dimension as the first run's folder; return it."""
-    part = F.when(F.col("is_current"), scd2.OPEN).otherwise(scd2.CLOSED)
+    part = F.when(F.col("is_current"), scd2.OPENED).otherwise(scd2.CLOSED)
     return write_version(table.withColumns({"part": part, "reason": F.lit(None).cast("string")}), f"{root}/dimension",
                          ["part"], "run=")
 

@@ -116,6 +116,9 @@ class StepLog:
         return sorted({json.loads(r.value)["step"] for r in lines})
 
 
+MANIFEST = "set_name string, table_name string, path string, n_rows bigint, written_at_ns bigint"
+
+
 def copy_tables(spark: SparkSession, tables: dict[str, DataFrame], dest: str, set_name: str) -> DataFrame:
     """Copy each table to a named copy set ``dest/<set_name>`` (a backup, a
     development copy or a restore).
@@ -145,14 +148,33 @@ def copy_tables(spark: SparkSession, tables: dict[str, DataFrame], dest: str, se
     return spark.createDataFrame([(name, n) for _, name, _, n in entries], "table_name string, n_rows bigint")
 
 
+def retire_copy_set(spark: SparkSession, dest: str, set_name: str) -> None:
+    """Make the copy set ``dest/<set_name>`` absent, in one step, by a manifest
+    that names no table. Its files stay; storage rules may expire them."""
+    gone = spark.createDataFrame([(set_name, time.time_ns())], "set_name string, written_at_ns bigint")
+    gone.coalesce(1).write.mode("errorifexists").json(
+        f"{dest.rstrip('/')}/{set_name}/_manifest/m-{time.time_ns()}-{uuid.uuid4().hex[:8]}")
+
+
+def copy_sets(spark: SparkSession, dest: str) -> DataFrame:
+    """``set_name, table_name, n_rows`` of all copy sets there are under ``dest``."""
+    rows = spark.read.schema(MANIFEST).json(
+        f"{dest.rstrip('/')}/*/_manifest/*")
+    latest = rows.groupBy("set_name").agg(F.max("written_at_ns").alias("written_at_ns"))
+    return rows.join(latest, ["set_name", "written_at_ns"]).filter("table_name IS NOT NULL").select(
+        "set_name", "table_name", "n_rows")
+
+
 def read_copy_set(spark: SparkSession, dest: str, set_name: str) -> dict[str, DataFrame]:
     """The tables of the latest published copy set ``dest/<set_name>``.
 
     A table that no longer has the rows recorded when it was copied raises.
     """
-    manifests = spark.read.json(f"{dest.rstrip('/')}/{set_name}/_manifest/*")
+    manifests = spark.read.schema(MANIFEST).json(f"{dest.rstrip('/')}/{set_name}/_manifest/*")
     latest = manifests.agg(F.max("written_at_ns")).first()[0]
-    rows = manifests.filter(F.col("written_at_ns") == latest).collect()
+    rows = manifests.filter((F.col("written_at_ns") == latest) & F.col("path").isNotNull()).collect()
+    if not rows:
+        raise FileNotFoundError(f"the copy set {set_name} was dropped")
     tables = {r.table_name: spark.read.parquet(r.path) for r in sorted(rows, key=lambda r: r.table_name)}
     for r in rows:
         found = tables[r.table_name].count()
