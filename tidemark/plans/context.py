@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import cleaning, scd2, snapshot
 from tidemark.sources.catalog import batch_dates, scan_latest_batches
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import new_folder, read_table, write_version
 
 
 class Catalog:
@@ -109,6 +109,12 @@ class Catalog:
         spec = scd2.HistorySpec(null_safe=null_safe)
         return scd2.versions(self.dimension_fold(until, null_safe), spec)
 
+    @cached_property
+    def written_dimension(self) -> DataFrame:
+        """The dimension after the last date, written once: for jobs that read it
+        several times, or join it so that Spark should know its size."""
+        return self.spark.read.parquet(write_version(self.dimension(), new_folder(self.spark, "dimension")))
+
     def snapshot(self, until=None) -> DataFrame:
         """The snapshot after the run of ``until`` (default: the last date)."""
         batches = snapshot.snapshot_batch(self.guarded(until=until))

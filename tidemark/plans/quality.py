@@ -53,7 +53,7 @@ def assertion_tables(cat: Catalog, date=None, dimension: DataFrame | None = None
     return {
         "raw": cat.latest(date),
         "staging": cat.staged(date),
-        "dimension": dimension if dimension is not None else cat.dimension(),
+        "dimension": dimension if dimension is not None else cat.written_dimension,
     }
 
 
@@ -67,7 +67,7 @@ def assertion_suite(spark: SparkSession, folder: str) -> DataFrame:
 def dimension_gate(spark: SparkSession, folder: str) -> DataFrame:
     """The eight quality checks on the dimension (report only; see
     :func:`tidemark.operators.gate.enforce` for the failing verdict)."""
-    return gate.quality_gate(Catalog(spark, folder).dimension())
+    return gate.quality_gate(Catalog(spark, folder).written_dimension)
 
 
 def extract_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,7 +80,7 @@ def history_tables(cat: Catalog, date=None) -> dict[str, DataFrame]:
     return {
         "raw": cat.latest(date),
         "staging": cat.staged(date),
-        "dimension": cat.dimension(until=date),
+        "dimension": cat.written_dimension if date == cat.last_date else cat.dimension(until=date),
         "snapshot": cat.snapshot(until=date),
     }
 
