@@ -63,3 +63,10 @@ def test_all_texts_are_counted_in_parallel(spark, monkeypatch):
     docs = spark.createDataFrame([(i, f"text {i // 2}") for i in range(40)], "doc_id bigint, text string")
     assert sharding.sharded(docs, new_folder(spark, "test")).count() == 40
     assert plans and not any("Repartition 1," in plan for plan in plans)
+
+
+def test_blank_lines_link_nothing(spark):
+    texts = ["one\n\ntwo", "three\n\n \nfour", "", " \n"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    links = [set(r.links) for r in docs.orderBy("id").select(sharding.text_links(docs.text).alias("links")).collect()]
+    assert [len(own) for own in links] == [2, 2, 0, 0] and not links[0] & links[1]

@@ -126,17 +126,18 @@ def chi_square_quantile(p: float, dimensions: int) -> float:
     return dimensions * (1 - c + NormalDist().inv_cdf(p) * math.sqrt(c)) ** 3
 
 
-def robust_estimates(vectors: DataFrame, folder: str, coverage: float = 0.75, steps: int = 3) -> DataFrame:
+def robust_estimates(vectors: DataFrame, folder: str, coverage: float = 0.75, most_steps: int = 50) -> DataFrame:
     """The MCD estimate of each ``group`` of ``vectors``, a written table.
 
     The two starts keep the rows nearest to the medians, by a round and by a
-    square distance. ``scale`` makes the median squared distance that of the
+    square distance. Each step keeps the rows nearest to the last estimate, until
+    no determinant falls any more. ``scale`` makes the median squared distance that of the
     normal distribution.
     """
     spark = vectors.sparkSession
 
     def written(df: DataFrame) -> DataFrame:
-        return spark.read.parquet(write_version(df.coalesce(1), f"{folder}/estimates"))
+        return spark.read.parquet(write_version(df, f"{folder}/estimates"))
 
     def nearest(rows: DataFrame) -> DataFrame:
         bounds = written(rows.groupBy("group", "start").agg(F.percentile_approx("d2", coverage).alias("bound")))
@@ -149,8 +150,13 @@ def robust_estimates(vectors: DataFrame, folder: str, coverage: float = 0.75, st
         F.struct(F.lit(STARTS[0]).alias("start"), sum(far).alias("d2")),
         F.struct(F.lit(STARTS[1]).alias("start"), F.greatest(*far).alias("d2")))))
     estimate = written(_estimate(nearest(started)))
-    for _ in range(steps):
-        estimate = written(_estimate(nearest(_distance(vectors.join(estimate, "group"), ["group", "start", *VECTOR]))))
+    for _ in range(most_steps):
+        closer = written(_estimate(nearest(_distance(vectors.join(estimate, "group"), ["group", "start", *VECTOR]))))
+        fallen = closer.join(estimate.select("group", "start", F.col("log_det").alias("before")), ["group", "start"]).filter(
+            F.col("log_det") < F.col("before") - 1e-3)
+        estimate = closer
+        if fallen.isEmpty():
+            break
     best = estimate.groupBy("group").agg(F.min_by("start", F.struct("log_det", "start")).alias("start"))
     estimate = written(estimate.join(best, ["group", "start"]))
     scale = (_distance(vectors.join(estimate, "group"), ["group"]).groupBy("group")
@@ -208,8 +214,8 @@ def judged(docs: DataFrame, folder: str, min_words: int = 50, max_repeat_percent
     stats = spark.read.parquet(write_version(stats.withColumn("base_failed", failed), f"{folder}/statistics"))
 
     sizes = stats.filter(~F.col("base_failed")).groupBy("_lang", "_source").agg(F.count(F.lit(1)).alias("_size"))
-    sizes = spark.read.parquet(write_version(sizes.coalesce(1), f"{folder}/sizes"))
-    groups = spark.read.parquet(write_version(compared_groups(sizes, min_group).coalesce(1), f"{folder}/groups"))
+    sizes = spark.read.parquet(write_version(sizes, f"{folder}/sizes"))
+    groups = spark.read.parquet(write_version(compared_groups(sizes, min_group), f"{folder}/groups"))
     vectors = stats.join(groups, ["_lang", "_source"], "left").select("*", *_vector())
     members = vectors.filter(~F.col("base_failed")).select(F.explode("member_of").alias("group"), *VECTOR)
     estimates = robust_estimates(members, folder)

@@ -27,9 +27,10 @@ from tidemark.sources.tables import new_folder, read_table, write_version
 
 def text_links(text: Column) -> Column:
     """Hashes by which near copies are linked: the least and the greatest hash
-    of the text's lines."""
-    lines = F.transform(F.split(text, "\n"), lambda line: F.xxhash64(line))
-    return F.array_distinct(F.array(F.array_min(lines), F.array_max(lines)))
+    of the text's lines, blank ones left out."""
+    lines = F.filter(F.split(text, "\n"), lambda line: F.trim(line) != "")
+    lines = F.transform(lines, lambda line: F.xxhash64(line))
+    return F.array_distinct(F.array_compact(F.array(F.array_min(lines), F.array_max(lines))))
 
 
 def _preferred(links: DataFrame, labels: DataFrame, full: list[int], folder: str) -> DataFrame:
