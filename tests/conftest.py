@@ -15,7 +15,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("catalog_rows", "extract_files", "price_events", "basket_lines", "quality_rules")
+TABLES = ("catalog_rows", "extract_files", "price_events", "basket_lines", "quality_rules", "price_log")
 
 
 def data_dir(name: str) -> str:

@@ -7,8 +7,8 @@ import pytest
 
 from conftest import assert_same_rows, data_dir, duck
 from tidemark.plans import history as h
+from tidemark.plans import promotions, sales
 from tidemark.plans import quality as q
-from tidemark.plans import sales
 
 PAIRS = {
     "latest_batches": (h.latest_batches, h.LATEST_BATCHES_SQL),
@@ -57,6 +57,8 @@ PAIRS = {
     "dimension_gate": (q.dimension_gate, q.DIMENSION_GATE_SQL),
     "extract_profile": (q.extract_profile, q.EXTRACT_PROFILE_SQL),
     "sales_around_changes": (sales.sales_around_changes, sales.SALES_AROUND_CHANGES_SQL),
+    "promotion_prior_prices": (promotions.promotion_prior_prices, promotions.PROMOTION_PRIOR_PRICES_SQL),
+    "prices_since_log": (promotions.prices_since_log, promotions.PRICES_SINCE_LOG_SQL),
     "daily_stock_time": (sales.daily_stock_time, sales.DAILY_STOCK_TIME_SQL),
 }
 
