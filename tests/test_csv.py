@@ -80,6 +80,14 @@ def test_round_trip_is_lossless(spark, tmp_path):
     assert back.collect() == typed.collect()
 
 
+def test_written_files_hold_a_bounded_number_of_records(spark, tmp_path):
+    text = HEADER + "\n" + "\n".join(record(index=str(i)) for i in range(25))
+    typed = cx.coerce_raw_types(cx.read_extract_files(files(spark, text))).coalesce(1)
+    parsed = cx.parse_files(cx.read_csv_folder(spark, cx.write_csv_extract(typed, str(tmp_path / "out"), 10)))
+    assert sorted(r.n_records for r in cx.describe_headers(parsed).collect()) == [5, 10, 10]
+    assert sorted(int(r["index"]) for r in cx.records(parsed).collect()) == list(range(25))
+
+
 def test_a_field_of_any_length_loads(spark):
     rows = cx.read_extract_files(files(spark, HEADER + "\n" + record(description="d" * 200_000) + "\n")).collect()
     assert len(rows[0].description) == 200_000

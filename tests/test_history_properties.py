@@ -8,6 +8,7 @@ runs must both equal it, and the dimension must keep its invariants.
 from __future__ import annotations
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 from hypothesis import HealthCheck, given, settings
@@ -34,15 +35,15 @@ cell = st.fixed_dictionaries({
 feeds = st.lists(st.lists(cell, min_size=len(DATES), max_size=len(DATES)), min_size=1, max_size=3)
 
 
-def rows_of(feed):
+def rows_of(feed, dates=DATES):
     out = []
     for pid, days in enumerate(feed, start=1):
-        for d, c in zip(DATES, days):
+        for d, c in zip(dates, days):
             if c["present"]:
                 row = dict(extract_date=d, product_id=pid, uniq_id="u", sku=1.0, gtin13=2.0, title="t",
                            brand="b", category="b", description=c["description"], url="x", price=c["price"],
                            currency="USD", availability="in", created_at=c["created_at"],
-                           updated_at=c["updated_at"], loaded_at=RUN_TS[d])
+                           updated_at=c["updated_at"], loaded_at=dt.datetime(d.year, d.month, d.day, 2))
                 out.append(tuple(row[k] for k in STAGING_COLUMNS))
     return out
 
@@ -139,6 +140,25 @@ def test_dimension_rebuild_and_daily_runs_follow_the_rules(spark, feed, null_saf
     assert len(keys) == len(set(keys))
 
 
+def test_dimension_rebuild_over_many_dates(spark):
+    # more dates than one block of the fold holds, and products that fill blocks exactly
+    rng = random.Random(5)
+    dates = [dt.date(2025, 1, 1) + dt.timedelta(days=i) for i in range(3 * scd2.FOLD_BLOCK + 5)]
+
+    def cell(i, present):
+        late = dt.datetime(2025, 1, 1) + dt.timedelta(days=i - rng.choice([0, 0, 0, 3]))
+        return dict(present=present, price=Decimal(rng.choice(["10.00", "11.00"])), description=rng.choice([None, "a", "b"]),
+                    created_at=late, updated_at=rng.choice([late, late, None]))
+
+    feed = [[cell(i, i < days and rng.random() < share) for i in range(len(dates))]
+            for days, share in [(len(dates), 0.8), (scd2.FOLD_BLOCK, 1), (scd2.FOLD_BLOCK + 1, 1), (len(dates), 1), (1, 1)]
+            for _ in range(8)]
+    batches = spark.createDataFrame(rows_of(feed, dates), STAGED_DDL)
+    for null_safe in (False, True):
+        rebuilt = scd2.rebuild(batches, dates[0], scd2.HistorySpec(null_safe=null_safe))
+        assert dim_rows(rebuilt) == reference_dimension(feed, null_safe)
+
+
 @SETTINGS
 @given(feed=feeds)
 def test_snapshot_rebuild_and_daily_runs_follow_the_rules(spark, feed):

@@ -25,12 +25,13 @@ Two ways to compute it, with equal results:
   which it closes and which rows it refuses. The closed history takes no part.
 * :func:`rebuild` replays many batches at once: one shuffle on the product key,
   then each product's dated rows are folded in date order with Spark's
-  ``aggregate`` higher-order function. Its work per product is bounded by the
-  number of batches, never by the size of the data.
+  ``aggregate`` higher-order function. Its work per product grows in proportion
+  to the number of batches, never with the size of the data.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -244,46 +245,74 @@ _DECISION = (
     "struct<change_type:string,guard_reason:string,current_valid_from:timestamp_ntz,"
     "accepted:boolean,valid_from:timestamp_ntz>"
 )
+FOLD_BLOCK = 32  # dates
 
 
-def _fold(spec: HistorySpec, first_date: Column, tracked_types: dict[str, str]) -> Column:
-    """Fold one product's rows, sorted by date, into per-row decisions."""
-    init = F.struct(
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, however often it is used."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _fold(elems: Column, spec: HistorySpec, first_date: Column, tracked_types: dict[str, str]) -> Column:
+    """Fold one product's rows, sorted by date, into per-row decisions.
+
+    The rows are taken in blocks of ``FOLD_BLOCK``. Only the current version
+    passes from block to block, so no step copies the decisions of all earlier
+    dates and the work grows in proportion to the dates.
+    """
+    empty = F.expr(f"cast(array() as array<{_DECISION}>)")
+    unopened = F.struct(
         F.lit(False).alias("has"),
         *[F.lit(None).cast(tracked_types[c]).alias(c) for c in spec.tracked],
         F.lit(None).cast("timestamp_ntz").alias("cur_from"),
-        F.expr(f"cast(array() as array<{_DECISION}>)").alias("out"),
     )
 
-    def step(acc: Column, x: Column) -> Column:
+    def decide(current: Column, x: Column) -> Column:
         initial = x["extract_date"] == first_date
         new = {c: x[c] for c in spec.tracked}
-        old = {c: acc[c] for c in spec.tracked}
-        change = (F.when(~acc["has"], F.lit(INSERT))
+        old = {c: current[c] for c in spec.tracked}
+        updated = x[spec.updated]
+        change = (F.when(~current["has"], F.lit(INSERT))
                    .when(any_differs(new, old, spec), F.lit(UPDATE))
                    .otherwise(F.lit(NO_CHANGE)))
-        updated = x[spec.updated]
-        reason = (F.when(initial, F.when(x[spec.created].isNull(), F.lit("null_created_at")))
-                   .when(change == NO_CHANGE, F.lit(None).cast("string"))
-                   .when(updated.isNull(), F.lit("null_updated_at"))
-                   .when((change == UPDATE) & (updated <= acc["cur_from"]), F.lit("not_after_current")))
-        accepted = (change != NO_CHANGE) & reason.isNull()
-        valid_from = F.when(initial, x[spec.created]).otherwise(updated)
-        decision = F.struct(
-            change.alias("change_type"),
-            reason.alias("guard_reason"),
-            acc["cur_from"].alias("current_valid_from"),
-            accepted.alias("accepted"),
-            F.when(accepted, valid_from).alias("valid_from"),
-        )
-        return F.struct(
-            (acc["has"] | accepted).alias("has"),
-            *[F.when(accepted, x[c]).otherwise(acc[c]).alias(c) for c in spec.tracked],
-            F.when(accepted, valid_from).otherwise(acc["cur_from"]).alias("cur_from"),
-            F.concat(acc["out"], F.array(decision)).alias("out"),
-        )
-
-    return step, init
+
+        def judged(change: Column) -> Column:
+            reason = (F.when(initial, F.when(x[spec.created].isNull(), F.lit("null_created_at")))
+                       .when(change == NO_CHANGE, F.lit(None).cast("string"))
+                       .when(updated.isNull(), F.lit("null_updated_at"))
+                       .when((change == UPDATE) & (updated <= current["cur_from"]), F.lit("not_after_current")))
+            accepted = (change != NO_CHANGE) & reason.isNull()
+            return F.struct(
+                change.alias("change_type"),
+                reason.alias("guard_reason"),
+                current["cur_from"].alias("current_valid_from"),
+                accepted.alias("accepted"),
+                F.when(accepted, F.when(initial, x[spec.created]).otherwise(updated)).alias("valid_from"),
+            )
+
+        return _let(change, judged)
+
+    def step(acc: Column, x: Column) -> Column:
+        current = acc["current"]
+
+        def moved(d: Column) -> Column:
+            opened = F.struct(F.lit(True).alias("has"), *[x[c].alias(c) for c in spec.tracked],
+                              d["valid_from"].alias("cur_from"))
+            return F.struct(F.when(d["accepted"], opened).otherwise(current).alias("current"),
+                            F.concat(acc["out"], F.array(d)).alias("out"))
+
+        return _let(decide(current, x), moved)
+
+    def fold_block(acc: Column, block: Column) -> Column:
+        start = F.struct(acc["current"].alias("current"), empty.alias("out"))
+        return _let(F.aggregate(block, start, step), lambda done: F.struct(
+            done["current"].alias("current"), F.concat(acc["out"], F.array(done["out"])).alias("out")))
+
+    blocks = F.transform(F.sequence(F.lit(1), F.size(elems), F.lit(FOLD_BLOCK)),
+                         lambda at: F.slice(elems, at, F.lit(FOLD_BLOCK)))
+    none = F.expr(f"cast(array() as array<array<{_DECISION}>>)")
+    start = F.struct(unopened.alias("current"), none.alias("out"))
+    return F.flatten(F.aggregate(blocks, start, fold_block)["out"])
 
 
 def fold_batches(batches: DataFrame, first_date, spec: HistorySpec = PRODUCT_SPEC) -> DataFrame:
@@ -296,10 +325,11 @@ def fold_batches(batches: DataFrame, first_date, spec: HistorySpec = PRODUCT_SPE
     batches = batches.filter(F.col("extract_date") >= F.lit(first_date))
     others = [c for c in batches.columns if c not in (spec.key, "extract_date")]
     types = dict(batches.dtypes)
-    step, init = _fold(spec, F.lit(first_date).cast("date"), {c: types[c] for c in spec.tracked})
+    tracked_types = {c: types[c] for c in spec.tracked}
     grouped = batches.groupBy(spec.key).agg(
         F.array_sort(F.collect_list(F.struct("extract_date", *others))).alias("elems"))
-    return grouped.select(spec.key, "elems", F.aggregate("elems", init, step)["out"].alias("decisions"))
+    decisions = _fold(F.col("elems"), spec, F.lit(first_date).cast("date"), tracked_types)
+    return grouped.select(spec.key, "elems", decisions.alias("decisions"))
 
 
 def trace(folded: DataFrame, spec: HistorySpec = PRODUCT_SPEC) -> DataFrame:

@@ -176,8 +176,9 @@ def coerce_raw_types(text: DataFrame) -> DataFrame:
     return text.select(*[typed(n, k) for n, k in RAW_SCHEMA], *others)
 
 
-def write_csv_extract(df: DataFrame, path: str) -> str:
-    """Write the 16 raw columns as headed CSV files under ``path``.
+def write_csv_extract(df: DataFrame, path: str, records_per_file: int = 100_000) -> str:
+    """Write the 16 raw columns as headed CSV files under ``path``, each of at
+    most ``records_per_file`` records, since a reader takes a file as a whole.
 
     Quotes are doubled inside quoted fields, leading and trailing white space is
     kept, timestamps carry microseconds and doubles their shortest exact text,
@@ -186,6 +187,7 @@ def write_csv_extract(df: DataFrame, path: str) -> str:
     """
     (df.select(*RAW_COLUMNS).write.mode("errorifexists")
        .option("header", True)
+       .option("maxRecordsPerFile", records_per_file)
        .option("quote", '"')
        .option("escape", '"')
        .option("ignoreLeadingWhiteSpace", False)
