@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ def hot_keys(facts: DataFrame, key: str, share: float) -> list:
 
 
 def as_of_join(facts: DataFrame, history: DataFrame, key: str, ts_col: str,
-               columns: dict[str, str], hot_share: float = 0.01) -> DataFrame:
+               columns: dict[str, str], hot_share: float | None = 0.01) -> DataFrame:
     """Attach to every fact row the history version of its key valid at
     ``facts[ts_col]``; ``columns`` maps history columns to output names, NULL
     when no version matches.
@@ -31,8 +33,9 @@ def as_of_join(facts: DataFrame, history: DataFrame, key: str, ts_col: str,
     fact row is lost or repeated (versions of a key do not overlap). Keys with
     more than ``hot_share`` of the facts are split by day, and their versions are
     carried into every day they are valid on, so no task joins all facts of a key.
+    Facts of one day need no such split: pass None.
     """
-    hot = hot_keys(facts, key, hot_share)
+    hot = hot_keys(facts, key, hot_share) if hot_share else []
     first, last = facts.filter(F.col(key).isin(hot)).agg(
         F.to_date(F.min(ts_col)), F.to_date(F.max(ts_col))).first() if hot else (None, None)
     split = F.col(key).isin(hot) if hot else F.lit(False)
@@ -50,6 +53,27 @@ def as_of_join(facts: DataFrame, history: DataFrame, key: str, ts_col: str,
     return joined.select(*facts.columns, *[F.col(f"__v_{c}").alias(out) for c, out in columns.items()])
 
 
+def rematched(facts: DataFrame, opened: DataFrame, closed: DataFrame, key: str, ts_col: str, version: str,
+              first_day: date, last_day: date) -> DataFrame:
+    """Facts from ``first_day`` to ``last_day`` whose version is another one since
+    a run ``opened`` and ``closed`` versions (at most one of each per key), with
+    ``old_key`` and ``new_key``, the ``version`` column before and after.
+
+    An opened version has no end and starts within the one it closes, so it takes
+    exactly the key's facts since its start. It is carried into each of their days
+    and joined by key and day, so no task reads all facts of a key.
+    """
+    start = F.greatest(F.to_date("valid_from"), F.lit(first_day))
+    days = F.when(start <= F.lit(last_day), F.sequence(start, F.greatest(start, F.lit(last_day))))
+    revised = (opened.select(key, F.col("valid_from").alias("__from"), F.col(version).alias("new_key"),
+                             days.alias("__days"))
+               .join(closed.select(key, F.col(version).alias("old_key")), key, "left")
+               .select(key, "__from", "old_key", "new_key", F.explode("__days").alias("__day")))
+    by_day = facts.withColumn("__day", F.to_date(ts_col)).filter(F.col("__day") <= F.lit(last_day))
+    return by_day.join(revised, [key, "__day"]).filter(F.col(ts_col) >= F.col("__from")).select(
+        *facts.columns, "old_key", "new_key")
+
+
 def total_before(facts: DataFrame, moments: DataFrame, key: str, ts_col: str, amount: str) -> DataFrame:
     """``moments`` with ``total``: the sum of ``amount`` over all facts of the
     key before ``moments[ts_col]``, 0 if there are none.

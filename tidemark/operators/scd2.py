@@ -198,10 +198,14 @@ def merge_batch(current: DataFrame, batch: DataFrame, spec: HistorySpec = PRODUC
     change = (F.when(~has_current, F.lit(INSERT))
                .when(any_differs(new, old, spec), F.lit(UPDATE))
                .otherwise(F.lit(NO_CHANGE)))
-    reason = (F.when(~in_batch | (change == NO_CHANGE), F.lit(None).cast("string"))
-               .when(updated.isNull(), F.lit("null_updated_at"))
-               .when((change == UPDATE) & (updated <= F.col("current")["valid_from"]), F.lit("not_after_current")))
-    accepted = in_batch & (change != NO_CHANGE) & reason.isNull()
+    refusal = (F.when(~in_batch | (F.col("__change") == NO_CHANGE), F.lit(None).cast("string"))
+                .when(updated.isNull(), F.lit("null_updated_at"))
+                .when((F.col("__change") == UPDATE) & (updated <= F.col("current")["valid_from"]),
+                      F.lit("not_after_current")))
+    # columns of their own, so that the rows below do not each repeat the comparisons
+    joined = joined.withColumn("__change", change).withColumn("__reason", refusal).withColumn(
+        "__accepted", in_batch & (F.col("__change") != NO_CHANGE) & F.col("__reason").isNull())
+    reason, accepted = F.col("__reason"), F.col("__accepted")
     batch_cols = set(batch.columns)
 
     def row(part: str, why, values: dict, otherwise):
