@@ -15,7 +15,12 @@ CASES = {
     "<ul><li>a<li>b<ul><li>c</ul><li>d</ul>": "- a\n- b\n  - c\n- d",
     "<ol start=3><li>x</li><li>y</li></ol>after": " 3. x\n 4. y\n\nafter",
     "<table><tr><th>Name<th>n<tr><td>long name<td>1<tr><td>b</td><td>22</td></table>": "Name       n\nlong name  1\nb          22",
-    "<table><caption>Top</caption><tbody><tr><td><p>a</p><p>b</p><td>c</table>end": "Top\na b  c\n\nend",
+    "<table><caption>Top</caption><tbody><tr><td><p>a</p><p>b</p><td>c</table>end": "Top\na  c\n\nb\n\nend",
+    "<table><tr><td><p>One</p><ul><li>a<li>b</ul><td>side<tr><td>x<td>y</table>": "One  side\n\n- a\n- b\nx    y",
+    "<table><tr><td rowspan=2>a<td>b<td>c<tr><td>d<td>e<tr><td colspan=2>wide cell<td>f": "a  b  c\n   d  e\nwide cell  f",
+    "<div style='visibility:hidden'>no<b style='visibility: visible'>yes</b>no</div>": "yes",
+    "<table style='visibility:hidden'><tr><td>no<tr style='visibility:visible'><td>yes": "yes",
+    "<div style='display:none'>no<b style='visibility: visible'>no</b></div>end": "end",
     "<pre>a  b\n  c</pre>": "a  b\n  c",
     "x</b></div></nothing>y": "xy",
     "1 < 2 <a title='a > b' href=x>link</a>": "1 < 2 link",
@@ -35,6 +40,14 @@ def test_layout(page):
     assert visible_text(page) == CASES[page]
 
 
+def test_a_long_cell_does_not_widen_the_others():
+    page = "<table><tr><td>" + "long " * 20_000 + "<td>x" + "<tr><td>a<td>b" * 1_000 + "</table>"
+    text = visible_text(page)
+    assert len(text) < len(page) and text.endswith("a  b")
+    spans = "<table><tr>" + "<td rowspan=0>a" * 500 + "<tr><td>b" * 500
+    assert len(visible_text(spans)) < 500 * 420
+
+
 def test_every_visible_word_comes_out_once_and_in_order():
     rng = random.Random(7)
     for _ in range(300):

@@ -7,7 +7,7 @@ comments, scripts and styles hold no elements. The renderer then walks the tree
 and writes all text that is displayed: white space is collapsed except in
 preformatted text, blocks stand on lines of their own with a blank line around
 paragraphs, list items are indented with their bullet or number, and the cells
-of a table are padded so that columns line up.
+of a table keep their lines and are padded so that columns line up.
 
 Each page is parsed on its own, so pages are spread over tasks as they are read
 and nothing is shuffled.
@@ -34,7 +34,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)((?:[^\"'>]|\"[^\"]*+\"|'[^']*+')*+)>|<!--|<[!?/]")
 ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 SPACE = re.compile(r"[ \t\n\r\f]+")
-CONCEALED = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
+NO_DISPLAY = re.compile(r"display\s*:\s*none", re.I)
+VISIBILITY = re.compile(r"visibility\s*:\s*(hidden|collapse|visible)", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style textarea title noscript template iframe noembed noframes".split())
@@ -55,15 +56,25 @@ ENDS_CAPTION = frozenset("caption colgroup col thead tbody tfoot tr td th".split
 ENDS_PARAGRAPH = BLOCK - {"html", "body", "tr", "option", "legend", "caption"}
 TABLE_PARTS = frozenset("table td th caption".split())
 DEEPEST_TABLE = 20
+WIDEST_CELL = 40  # a longer one does not widen its column
+WIDEST_TABLE = 400  # columns further right are not aligned
+MOST_COLUMNS, MOST_ROWS = 1000, 65534  # that a cell may span
 
 
 @dataclass
 class Element:
-    """An element with its children; text is a plain string among them."""
+    """An element with its children; text is a plain string among them.
+
+    ``hidden`` takes all below it away. ``visible`` is None where the element
+    around it decides; a visible part of an invisible element is shown.
+    """
 
     tag: str
     hidden: bool = False
+    visible: bool | None = None
     start: int = 1
+    columns: int = 1
+    rows: int = 1
     children: list = field(default_factory=list)
 
 
@@ -72,9 +83,18 @@ def _element(tag: str, attributes: str) -> Element:
     if attributes.strip(" /"):
         for name, *values in ATTRIBUTE.findall(attributes):
             found.setdefault(name.lower(), html.unescape(next((v for v in values if v), "")))
-    start = found.get("start", "") if tag == "ol" else ""
-    return Element(tag, "hidden" in found or bool(CONCEALED.search(found.get("style", ""))),
-                   int(start) if re.fullmatch(r"-?[0-9]{1,9}", start) else 1)
+    style = found.get("style", "")
+    visibility = VISIBILITY.search(style)
+    element = Element(tag, "hidden" in found or bool(NO_DISPLAY.search(style)),
+                      visibility[1].lower() == "visible" if visibility else None)
+    if tag == "ol" and re.fullmatch(r"-?[0-9]{1,9}", found.get("start", "")):
+        element.start = int(found["start"])
+    if tag in ("td", "th"):
+        columns, rows = (int(n) if re.fullmatch(r"[0-9]{1,9}", n) else 1
+                         for n in (found.get("colspan", ""), found.get("rowspan", "")))
+        element.columns = min(columns or 1, MOST_COLUMNS)
+        element.rows = min(rows or MOST_ROWS, MOST_ROWS)  # 0 stands for all that follow
+    return element
 
 
 def parse(page: str) -> Element:
@@ -203,48 +223,95 @@ class Page:
         return "\n".join(self.lines).strip("\n")
 
 
-def _rows(table: Element) -> list[Element]:
+def _shown(element: Element, around: bool) -> bool:
+    return around if element.visible is None else element.visible
+
+
+def _rows(table: Element, shown: bool) -> list[tuple[Element, bool]]:
+    """The rows of a table, each with whether its text is visible."""
     rows = []
     for child in table.children:
         if isinstance(child, Element) and not child.hidden:
             if child.tag == "tr":
-                rows.append(child)
+                rows.append((child, _shown(child, shown)))
             elif child.tag in ("thead", "tbody", "tfoot"):
-                rows += [r for r in child.children if isinstance(r, Element) and r.tag == "tr" and not r.hidden]
+                rows += [(r, _shown(r, _shown(child, shown))) for r in child.children
+                         if isinstance(r, Element) and r.tag == "tr" and not r.hidden]
     return rows
 
 
-def _table(table: Element, page: Page, depth: int) -> None:
-    """Rows of a table, cells padded to their column's width, other content above."""
-    rows = _rows(table)
-    cells = [[c for c in r.children if isinstance(c, Element) and c.tag in ("td", "th") and not c.hidden] for r in rows]
-    used = {id(r) for r in rows} | {id(c) for row in cells for c in row}
-    for part in [table, *[c for c in table.children if isinstance(c, Element)
-                          and c.tag in ("thead", "tbody", "tfoot") and not c.hidden], *rows]:
+def _columns(cells: list[list[Element]]) -> list[list[int]]:
+    """The column that each cell starts in, given the spans of those before it."""
+    taken: dict[int, int] = {}  # per column: the first row that is free again
+    places = []
+    for number, row in enumerate(cells):
+        at, starts = 0, []
+        for cell in row:
+            while taken.get(at, 0) > number:
+                at += 1
+            starts.append(at)
+            if cell.rows > 1:
+                taken.update(dict.fromkeys(range(at, at + cell.columns), number + cell.rows))
+            at += cell.columns
+        places.append(starts)
+    return places
+
+
+def _table(table: Element, page: Page, depth: int, shown: bool) -> None:
+    """Rows of a table with their cells side by side, other content above.
+
+    A cell keeps its lines. Each starts where its column does, or two spaces after
+    a longer cell before it.
+    """
+    rows = _rows(table, shown)
+    cells = [[c for c in r.children if isinstance(c, Element) and c.tag in ("td", "th") and not c.hidden] for r, _ in rows]
+    used = {id(r) for r, _ in rows} | {id(c) for row in cells for c in row}
+    groups = [(c, _shown(c, shown)) for c in table.children if isinstance(c, Element)
+              and c.tag in ("thead", "tbody", "tfoot") and not c.hidden]
+    for part, visible in [(table, shown), *groups, *rows]:
         for child in part.children:  # captions and misplaced text stay visible
             if isinstance(child, str):
-                page.write(child)
+                if visible:
+                    page.write(child)
             elif id(child) not in used and child.tag not in ("thead", "tbody", "tfoot", "colgroup"):
-                render(child, page, depth)
+                render(child, page, depth, visible)
                 page.end_line()
     page.end_line()
-    grid = [[SPACE.sub(" ", render(c, Page(), depth + 1).text()) for c in row] for row in cells]
-    widths = [max(len(row[i]) for row in grid if i < len(row)) for i in range(max(map(len, grid), default=0))]
-    for row in grid:
-        line = "  ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip()
-        if line:
-            page.verbatim(line)
+
+    texts = [[render(c, Page(), depth + 1, visible).text().split("\n") for c in row] for row, (_, visible) in zip(cells, rows)]
+    places = _columns(cells)
+    widths: dict[int, int] = {}
+    for row, starts, lines in zip(cells, places, texts):
+        for cell, start, text in zip(row, starts, lines):
+            width = max(map(len, text))
+            fits = cell.columns == 1 and width <= WIDEST_CELL
+            widths[start] = max(widths.get(start, 0), width if fits else 0)
+    offsets, offset = {}, 0
+    for start in sorted(widths):
+        offsets[start] = min(offset, WIDEST_TABLE)
+        offset += widths[start] + 2
+    for starts, lines in zip(places, texts):
+        height = max(map(len, lines), default=0)
+        merged = [""] * height
+        for start, text in zip(starts, lines):
+            for i, line in enumerate(text):
+                if line:
+                    gap = 2 if merged[i] else 0
+                    merged[i] = merged[i].ljust(max(offsets[start], len(merged[i]) + gap)) + line
+        if any(merged):
+            page.verbatim("\n".join(merged))
             page.end_line()
 
 
-def render(element: Element, page: Page, depth: int = 0) -> Page:
+def render(element: Element, page: Page, depth: int = 0, shown: bool = True) -> Page:
     """Write the visible text of an element and all below it to ``page``."""
-    # (node, whether it is left, whether text stands as it is, numbers of the list around it)
-    todo: list[tuple] = [(element, False, False, None)]
+    # (node, whether it is left, whether text stands as it is, numbers of the list around it, whether text is shown)
+    todo: list[tuple] = [(element, False, False, None, shown)]
     while todo:
-        node, leaving, plain, numbers = todo.pop()
+        node, leaving, plain, numbers, shown = todo.pop()
         if isinstance(node, str):
-            (page.verbatim if plain else page.write)(node)
+            if shown:
+                (page.verbatim if plain else page.write)(node)
             continue
         tag = node.tag
         if leaving:
@@ -256,6 +323,7 @@ def render(element: Element, page: Page, depth: int = 0) -> Page:
             continue
         if node.hidden or tag in UNSEEN:
             continue
+        shown = _shown(node, shown)
         if tag == "br":
             if page.line:
                 page.end_line()
@@ -264,12 +332,12 @@ def render(element: Element, page: Page, depth: int = 0) -> Page:
             continue
         if tag == "table" and depth < DEEPEST_TABLE:
             page.end_line(gap=True)
-            _table(node, page, depth)
+            _table(node, page, depth, shown)
             page.end_line(gap=True)
             continue
         if tag in BLOCK:
             page.end_line(gap=tag in SPACED and not (tag in ("ul", "ol") and page.indent))
-            todo.append((node, True, plain, numbers))
+            todo.append((node, True, plain, numbers, shown))
         if tag in ("td", "th"):
             page.space = True
         if tag in ("ul", "ol", "menu", "dd", "blockquote"):
@@ -281,7 +349,7 @@ def render(element: Element, page: Page, depth: int = 0) -> Page:
                 numbers[0] += 1
         inner = [node.start] if tag == "ol" else None
         plain = plain or tag in ("pre", "textarea")
-        todo += [(child, False, plain, inner) for child in reversed(node.children)]
+        todo += [(child, False, plain, inner, shown) for child in reversed(node.children)]
     return page
 
 
