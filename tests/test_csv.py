@@ -91,3 +91,14 @@ def test_written_files_hold_a_bounded_number_of_records(spark, tmp_path):
 def test_a_field_of_any_length_loads(spark):
     rows = cx.read_extract_files(files(spark, HEADER + "\n" + record(description="d" * 200_000) + "\n")).collect()
     assert len(rows[0].description) == 200_000
+def test_long_files_are_parsed_in_parts(spark):
+    # made-up files: each way to end a line, a last field whose quote is not closed, and one of 1.5 MB
+    small = "a,b\r\n1,\"x\r\n\ny\"\r2,\n\n3,\"open\n"
+    large = "a,b\n" + "\n".join(f"{i},{'z' * 2000}" for i in range(750))
+    parsed = cx.parse_files(files(spark, small, large, None, small).coalesce(1)).collect()
+    assert [r.n_records for r in parsed] == [3, None, 750, 0, 3]
+    assert parsed[0].records == parsed[4].records == [["1", "x\r\n\ny"], ["2", ""], ["3", "open\n"]]
+    assert [r[0] for part in parsed[1:3] for r in part.records] == [str(i) for i in range(750)]
+    assert {tuple(part.header) for part in parsed[1:3]} == {("a", "b")}
+    heads = cx.describe_headers(cx.parse_files(files(spark, small, large, None, small)))
+    assert sorted(r.n_records for r in heads.collect()) == [0, 3, 3, 750]
