@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from tidemark.operators import cleaning
 from tidemark.plans import history, revisions
 from tidemark.plans.context import Catalog
 from tidemark.plans.daily import dimension_runs
-from tidemark.sources.tables import StepLog, new_folder, read_copy_set
+from tidemark.sources.tables import StepLog, new_folder, read_copy_set, write_version
 
 
 def same(a, b) -> bool:
@@ -76,3 +78,9 @@ def test_backups_rotate(spark):
     assert same(backup["snapshot"], cat.snapshot(until=dt.date(2025, 3, 18)))
     with pytest.raises(FileNotFoundError):
         read_copy_set(spark, f"{root}/backups", "20250313")
+
+
+def test_versions_are_compressed_with_zstandard(spark, tmp_path):
+    written = write_version(spark.range(100), str(tmp_path))
+    codecs = {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in Path(written).glob("*.parquet")}
+    assert codecs == {"ZSTD"}
