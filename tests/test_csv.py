@@ -102,3 +102,5 @@ def test_long_files_are_parsed_in_parts(spark):
     assert {tuple(part.header) for part in parsed[1:3]} == {("a", "b")}
     heads = cx.describe_headers(cx.parse_files(files(spark, small, large, None, small)))
     assert sorted(r.n_records for r in heads.collect()) == [0, 3, 3, 750]
+    counted = cx.parse_files(files(spark, small, large), keep_records=False).orderBy("n_records").collect()
+    assert [(r.n_records, r.records) for r in counted] == [(3, []), (750, [])]

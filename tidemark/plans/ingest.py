@@ -40,7 +40,7 @@ def typed_records(spark: SparkSession, folder: str) -> DataFrame:
 def header_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per incoming file: records, missing, extra and reordered columns,
     acceptance."""
-    return cx.describe_headers(cx.parse_files(Catalog(spark, folder).extract_files))
+    return cx.describe_headers(cx.parse_files(Catalog(spark, folder).extract_files, keep_records=False))
 
 
 def csv_round_trip(spark: SparkSession, folder: str, dest: str | None = None) -> DataFrame:
