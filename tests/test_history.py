@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.operators import scd2, snapshot
+from tidemark.operators import cleaning, scd2, snapshot
 from tidemark.operators.cleaning import STAGING_COLUMNS
+from tidemark.plans.daily import Dimension, write_snapshot
+from tidemark.sources.tables import new_folder
 
 STAGED_DDL = ("extract_date date, product_id bigint, uniq_id string, sku double, gtin13 double, title string, "
               "brand string, category string, description string, url string, price decimal(10,2), "
@@ -141,3 +143,37 @@ def test_snapshot_misses_edits_without_a_later_updated_at(spark):
     rows = [staged(1), staged(2, price=Decimal("12"))]
     out = snapshot.rebuild(frame(spark, rows), runs)
     assert snap_versions(out) == [(D(2024, 1, 1), None, Decimal("10.00"))]
+
+
+def test_daily_runs_merge_only_products_that_change(spark, monkeypatch):
+    def keys(df):
+        return sorted(r.product_id for r in df.select("product_id").collect())
+
+    seen, merge, apply = [], scd2.merge_batch, snapshot.apply_batch
+    monkeypatch.setattr(scd2, "merge_batch", lambda old, new: seen.append((keys(old), keys(new))) or merge(old, new))
+    monkeypatch.setattr(snapshot, "apply_batch", lambda old, new, ts: seen.append(
+        None if old is None else (keys(old), keys(new))) or apply(old, new, ts))
+    later = {"updated_at": D(2024, 1, 2), "price": Decimal("11")}
+    days = [frame(spark, rows).withColumn("repeated", F.lit(False)) for rows in (
+        [staged(1, product_id=p) for p in (1, 2, 3)],
+        [staged(2, product_id=1), staged(2, product_id=2, **later), staged(2, product_id=4, **later)])]
+    root = new_folder(spark, "merge-test")
+    runs, path = (), None
+    for day, batch in enumerate(days, 1):
+        runs = (*runs, Dimension(spark, runs).after(batch, root))
+        path = write_snapshot(spark.read.parquet(path) if path else None, batch, D(2024, 1, day, 2), root)
+    # 1 is the same on both days, 3 is absent on the second: only the snapshot closes it
+    assert seen == [None, ([2], [2, 4]), ([2, 3], [2, 4])]
+    table = Dimension(spark, runs).table()
+    assert keys(table) == [1, 2, 2, 3, 4] and keys(table.filter("is_current")) == [1, 2, 3, 4]
+    left = spark.read.parquet(path)
+    assert keys(left) == [1, 2, 2, 3, 4] and keys(left.filter("valid_to IS NULL")) == [1, 2, 4]
+
+
+def test_only_rows_of_repeated_products_are_compared(spark):
+    rows = frame(spark, [staged(1, product_id=1), staged(1, product_id=2), staged(1, product_id=2),
+                         staged(1, product_id=3), staged(1, product_id=3, price=Decimal("11")), staged(2, product_id=3)])
+    several = cleaning.several_rows(rows)
+    assert sorted((r.extract_date.day, r.product_id) for r in several.collect()) == [(1, 2), (1, 3)]
+    marked = sorted((r.extract_date.day, r.product_id, r.repeated) for r in cleaning.marked_batch(rows, several).collect())
+    assert marked == [(1, 1, False), (1, 2, False), (1, 3, True), (1, 3, True), (2, 3, False)]

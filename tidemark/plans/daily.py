@@ -9,6 +9,10 @@ A run of the dimension writes one folder: the versions it kept, opened and
 closed and the rows it refused. The dimension is the open versions of the last
 run and the closed ones of all runs, so closed history is written once and never
 copied, and each earlier state stays readable.
+
+Most products do not change from one day to the next. So a run first finds those
+that do, from a few short columns, and merges only their rows; the versions of all
+others are copied as they are, without a shuffle.
 """
 
 from __future__ import annotations
@@ -64,10 +68,17 @@ class Dimension:
         """Write the run of a :func:`~tidemark.operators.cleaning.marked_batch` that
         follows; return its folder. Rows of repeated products are refused."""
         fit = batch.filter(~F.col("repeated"))
-        merged = scd2.merge_batch(self.open_versions(), fit) if self.runs else scd2.first_batch(fit)
+        merged = self._merged(fit, root) if self.runs else scd2.first_batch(fit)
         repeated = scd2.refused_rows(batch.filter("repeated"), "repeated_product")
         return write_version(merged.unionByName(repeated), f"{root}/dimension", ["part"], "run=")
 
+    def _merged(self, batch: DataFrame, root: str) -> DataFrame:
+        current = self.open_versions()
+        moving = self.spark.read.parquet(write_version(scd2.moving_keys(current, batch), f"{root}/moving"))
+        merged = scd2.merge_batch(*[rows.join(moving, "product_id", "left_semi") for rows in (current, batch)])
+        kept = current.join(moving, "product_id", "left_anti")
+        return merged.unionByName(kept.withColumns({"part": F.lit(scd2.KEPT), "reason": F.lit(None).cast("string")}))
+
 
 def from_table(spark: SparkSession, table: DataFrame, root: str) -> str:
     """Write a whole dimension as the first run's folder; return it."""
@@ -76,8 +87,19 @@ def from_table(spark: SparkSession, table: DataFrame, root: str) -> str:
                          ["part"], "run=")
 
 
+def write_snapshot(before: DataFrame | None, batch: DataFrame, run_ts, root: str) -> str:
+    """Write the snapshot after the run of a guarded ``batch`` on the snapshot
+    ``before``; return its path."""
+    batch = snapshot.snapshot_batch(batch)
+    if before is None:
+        return write_version(snapshot.apply_batch(None, batch, run_ts), f"{root}/snapshot")
+    moving = batch.sparkSession.read.parquet(write_version(snapshot.moving_keys(before, batch), f"{root}/moving"))
+    merged = snapshot.apply_batch(*[rows.join(moving, "product_id", "left_semi") for rows in (before, batch)], run_ts)
+    return write_version(merged.unionByName(before.join(moving, "product_id", "left_anti")), f"{root}/snapshot")
+
+
 def _marked_batches(catalog: Catalog, root: str, until=None) -> DataFrame:
-    """All batches of a replay, computed in one job and written partitioned by
+    """All batches of a replay, computed together and written partitioned by
     date (recorded, so a restart reuses them); each run then reads its own date's
     partition only."""
     log = StepLog(catalog.spark, root)
@@ -86,7 +108,8 @@ def _marked_batches(catalog: Catalog, root: str, until=None) -> DataFrame:
         staged = catalog.staged()
         if until is not None:
             staged = staged.filter(F.col("extract_date") <= F.lit(until))
-        log.put(key, "batches", {"path": write_version(cleaning.marked_batch(staged), f"{root}/batches",
+        several = catalog.spark.read.parquet(write_version(cleaning.several_rows(staged), f"{root}/several"))
+        log.put(key, "batches", {"path": write_version(cleaning.marked_batch(staged, several), f"{root}/batches",
                                                        partition_by=["extract_date"])})
     return catalog.spark.read.parquet(log.get(key, "batches")["path"])
 
@@ -120,8 +143,7 @@ def snapshot_runs(catalog: Catalog, root: str, until=None) -> list[tuple]:
         if not done:
             batches = batches or _marked_batches(catalog, root, until)
             batch = batches.filter((F.col("extract_date") == F.lit(date)) & ~F.col("repeated"))
-            result = snapshot.apply_batch(before, snapshot.snapshot_batch(batch), run_ts)
-            log.put(str(date), "snapshot", {"path": write_version(result, f"{root}/snapshot")})
+            log.put(str(date), "snapshot", {"path": write_snapshot(before, batch, run_ts, root)})
             done = log.get(str(date), "snapshot")
         before = spark.read.parquet(done["path"])
         states.append((date, before))

@@ -22,9 +22,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import assertions, cleaning, gate, snapshot
+from tidemark.operators import assertions, cleaning, gate
 from tidemark.plans.context import Catalog
-from tidemark.plans.daily import Dimension, from_table
+from tidemark.plans.daily import Dimension, from_table, write_snapshot
 from tidemark.plans.ingest import MissingExtract, incoming_dates, ingest_day, missing_dates
 from tidemark.sources.tables import StepLog, copy_tables, new_folder, write_version
 
@@ -122,8 +122,8 @@ class DailyJob:
             batch = self.spark.read.parquet(self.log.get(key, "transform")["batch"]).filter(~F.col("repeated"))
             # not taken from the rows: accepted files may hold none
             run_ts = datetime.fromisoformat(self.log.get(key, "load")["loaded_at"])
-            snap = snapshot.apply_batch(self.snapshot_table(date - timedelta(days=1)), snapshot.snapshot_batch(batch), run_ts)
-            self.log.put(key, "snapshot", {"path": write_version(snap, f"{self.root}/snapshot")})
+            before = self.snapshot_table(date - timedelta(days=1))
+            self.log.put(key, "snapshot", {"path": write_snapshot(before, batch, run_ts, self.root)})
 
     def validate(self, date) -> None:
         key = str(date)
