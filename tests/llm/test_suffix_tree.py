@@ -8,6 +8,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -75,6 +76,44 @@ def test_states_and_next_words(spark):
     assert (likely[2:9] > 0.9).all() and likely[1] < 0.1
 
 
+def test_rare_passages_of_rare_words(spark, monkeypatch):
+    """Neither the number of words in the tree nor its least share hides what a
+    text shares with one other."""
+    monkeypatch.setattr(suffix_tree, "FREQUENT_WORDS", 5)
+    monkeypatch.setattr(suffix_tree, "PART_TOKENS", 2_000)
+    rng = random.Random(3)
+    texts = [" ".join(f"w{rng.randint(0, 400)}" for _ in range(40)) for _ in range(500)]
+    texts += texts[:20]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    scored = suffix_tree.scores(docs, F.lit(True), new_folder(spark, "test"), min_share=0.01).collect()
+    score = {r.doc_id: r.score / r.n_tokens for r in scored}
+    assert len(score) == len(texts)
+    twice = [score[i] for i in (*range(20), *range(500, 520))]
+    assert min(twice) > max(score[i] for i in range(20, 500)) + 0.2
+
+
+def test_sequence_counts_over_parts(spark):
+    rng = random.Random(5)
+    texts = [" ".join(rng.choices("abcdefghijkl", k=rng.randint(0, 30))) for _ in range(300)]
+    rows = spark.createDataFrame([(i % 7, i % 4 > 0, t) for i, t in enumerate(texts)], "part bigint, training boolean, text string")
+    rows = rows.select("part", "training", suffix_tree.numbered(F.col("text"), {b"a": 0, b"b": 1}).alias("t")).select(
+        "part", "training", "t.*").cache()
+    first = suffix_tree.sequence_counts(rows, None, 7).withColumn("step", F.lit(0)).cache()
+    both = first.unionByName(suffix_tree.sequence_counts(rows, first, 7).withColumn("step", F.lit(1))).toArrow()
+    words = [["^", *t.split(), "$"] for t in texts]
+    plain = Counter(tuple(ws[i:i + n]) for t, ws in enumerate(words) if t % 4 for n in (2, 3, 4) for i in range(len(ws) - n + 1))
+    tables = rows.toArrow()
+    for p in range(7):
+        part = suffix_tree.Part(tables.filter(pc.field("part") == p), both.filter(pc.field("part") == p))
+        flat = [w for t in range(p, len(texts), 7) for w in words[t]]
+        for i, place in enumerate(part.place):
+            for n in range(2, min(4, place + 1) + 1):
+                expected = plain[tuple(flat[i - n + 1:i + 1])]
+                # a sequence after one that is not repeated is never looked at
+                if n == 2 or plain[tuple(flat[i - n + 1:i])] > 1:
+                    assert part.counts[n - 1][i] == expected
+
+
 def test_empty_table_and_no_training(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id bigint, text string")
     assert suffix_tree.scores(docs.limit(0), F.lit(True), new_folder(spark, "test")).count() == 0
