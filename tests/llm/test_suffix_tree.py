@@ -5,9 +5,11 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
@@ -114,6 +116,30 @@ def test_sequence_counts_over_parts(spark):
                     assert part.counts[n - 1][i] == expected
 
 
+def test_memory_of_a_part(spark):
+    rng = random.Random(6)
+    rows = [(0, i % 9 > 0, " ".join(f"w{rng.randint(0, 5000)}" for _ in range(1000))) for i in range(300)]
+    texts = spark.createDataFrame(rows, "part bigint, training boolean, text string")
+    texts = texts.select("part", "training", suffix_tree.numbered(F.col("text"), {b"w1": 0}).alias("t")).select(
+        "part", "training", "t.*").toArrow()
+    tracemalloc.start()
+    part = suffix_tree.Part(texts)
+    held, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(part.tokens) == 300 * 1002
+    assert held / len(part.tokens) < 80 and peak / len(part.tokens) < 100
+
+
+def test_words_of_texts(monkeypatch):
+    monkeypatch.setattr(suffix_tree, "SLICE_BYTES", 16)
+    texts = [None, "", " ", "Ab\x0bcD", "e", "f ", " g", "\tÉ\u00a0É\x1cZ \r\n\x0c h", None, "i" * 50, "j k"] * 2
+    column = pa.array([None if t is None else t.encode() for t in texts], pa.binary())[3:]
+    found = [[w.as_py() for w in words] for words in map(lambda s: suffix_tree.split_words(s)[0], suffix_tree.text_slices(column))]
+    sizes = np.concatenate([suffix_tree.split_words(s)[1] for s in suffix_tree.text_slices(column)])
+    plain = [(t or "").encode().lower().split() for t in texts[3:]]
+    assert len(found) > 3 and sum(found, []) == sum(plain, []) and sizes.tolist() == [len(ws) for ws in plain]
+
+
 def test_empty_table_and_no_training(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id bigint, text string")
     assert suffix_tree.scores(docs.limit(0), F.lit(True), new_folder(spark, "test")).count() == 0
